@@ -252,10 +252,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         loading_parts.append(_get(entry, "$.category", "string").alias(f"{stem}_category"))
         loading_parts.append(_get(entry, "$.percentile", "double").alias(f"{stem}_percentile"))
     parsed = F.col("parsed")
-    return stage.select(
-        "response_id", "url", "strategy", "fetched_at", "landed_at",
+    outputs = [
+        F.col("response_id"), F.col("url"), F.col("strategy"), F.col("fetched_at"), F.col("landed_at"),
         utc_date(F.col("fetched_at")).alias("run_date"),
-        parsed,
+        parsed.alias("parsed"),
         F.when(parsed, ~_absent(F.col("_lh_raw"))).alias("has_lighthouse"),
         F.when(parsed, ~_absent(F.col("_le_raw"))).alias("has_loading"),
         _get(lh.getField("finalUrl"), "$", "string").alias("final_url"),
@@ -269,7 +269,11 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         lab.alias("lab"),
         F.struct(*loading_parts).alias("loading"),
         F.when(reason.isNull(), _resolve_refs(refs, F.col("_typed_audits"))).alias("resolved"),
-    )
+    ]
+    # A one-element generator is a barrier for the optimizer: filters on the
+    # parsed columns (for example ``usable``) stay above it instead of being
+    # pushed down and re-evaluating the parse inside every predicate.
+    return stage.select(F.inline(F.array(F.struct(*outputs))))
 
 
 def audit_response_scan(parsed: DataFrame) -> DataFrame:
