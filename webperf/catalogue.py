@@ -16,13 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webperf import schemas
+from webperf.operators import audit_reports as AR
 from webperf.operators import audits as A
+from webperf.operators import field_reports as FR
+from webperf.operators import occurrences as O
 from webperf.operators import countries as C
 from webperf.operators import histograms as H
 from webperf.operators import registry as R
 from webperf.plans import audit_load as AL
 from webperf.plans import field_load as FL
-from webperf.functions.columns import utc_date
+from webperf.functions.columns import utc_date, year_month_of
 from webperf.session import work_dir
 from webperf.sources import tables as S
 from webperf.sources.audit_json import audit_response_scan as _scan
@@ -37,6 +40,8 @@ BACKFILL_FROM = "202301"     # first month of a field backfill
 DEFAULT_BRAND = "unbranded"  # brand of a suggestion whose entry has none
 OCCURRENCES_AS_OF = dt.datetime(2023, 6, 16, 2, 0, tzinfo=dt.timezone.utc)
 TOP_K = 10
+TOP_MONTH = "202306"         # month of the opportunity ranking
+DROP_MIN = 0.1               # score drop that counts as a regression
 RANK_COUNTRY, RANK_METRIC = "all", "lcp"
 
 
@@ -212,3 +217,158 @@ def audit_day_replace(spark: SparkSession, root: str) -> DataFrame:
     AL.audit_day_replace(spark, responses, registry, AUDIT_DAY, DEFAULT_BRAND, out)
     AL.audit_day_replace(spark, responses, registry, AUDIT_DAY, DEFAULT_BRAND, out)
     return AL.read_day(spark, out.metrics, schemas.METRICS_TABLE, "Data", AUDIT_DAY)
+
+
+def _suggestions_all_days(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
+    """Suggestion rows of every day present: each request paired with the
+    responses of its url and device, dated by their UTC fetch day."""
+    parsed = parsed if parsed is not None else parsed_responses(spark, root)
+    pairs = A.attach_responses(R.device_requests(S.site_registry(spark, root)), parsed.where("usable"))
+    return A.suggestion_rows(pairs, F.col("run_date"), DEFAULT_BRAND)
+
+
+# --- audit reports --------------------------------------------------------
+
+def daily_lab_summary(spark: SparkSession, root: str) -> DataFrame:
+    return AR.daily_lab_summary(parsed_responses(spark, root))
+
+
+def rolling_score_7d(spark: SparkSession, root: str) -> DataFrame:
+    return AR.rolling_score_7d(parsed_responses(spark, root))
+
+
+def score_regressions(spark: SparkSession, root: str) -> DataFrame:
+    return AR.score_regressions(parsed_responses(spark, root), DROP_MIN)
+
+
+def top_opportunities(spark: SparkSession, root: str) -> DataFrame:
+    suggestions = _suggestions_all_days(spark, root)
+    month = suggestions.where(year_month_of(F.col("data")) == F.lit(TOP_MONTH))
+    return AR.top_opportunities(month, TOP_K)
+
+
+def opportunity_frequency(spark: SparkSession, root: str) -> DataFrame:
+    return AR.opportunity_frequency(parsed_responses(spark, root))
+
+
+def suggestion_savings_by_brand(spark: SparkSession, root: str) -> DataFrame:
+    return AR.suggestion_savings_by_brand(_suggestions_all_days(spark, root))
+
+
+def lab_field_agreement(spark: SparkSession, root: str) -> DataFrame:
+    return AR.lab_field_agreement(parsed_responses(spark, root))
+
+
+def failure_rates(spark: SparkSession, root: str) -> DataFrame:
+    return AR.failure_rates(parsed_responses(spark, root))
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return AR.late_arrivals(S.audit_responses(spark, root))
+
+
+def device_score_gap(spark: SparkSession, root: str) -> DataFrame:
+    return AR.device_score_gap(parsed_responses(spark, root))
+
+
+def latest_audit_per_site(spark: SparkSession, root: str) -> DataFrame:
+    return AR.latest_audit_per_site(parsed_responses(spark, root))
+
+
+def redirected_audits(spark: SparkSession, root: str) -> DataFrame:
+    return AR.redirected_audits(parsed_responses(spark, root))
+
+
+def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return AR.approx_score_quantiles(parsed_responses(spark, root))
+
+
+def approx_distinct_final_urls(spark: SparkSession, root: str) -> DataFrame:
+    return AR.approx_distinct_final_urls(parsed_responses(spark, root))
+
+
+def score_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return AR.score_anomalies(parsed_responses(spark, root))
+
+
+def lab_score_model(spark: SparkSession, root: str) -> DataFrame:
+    return AR.lab_score_model(parsed_responses(spark, root))
+
+
+# --- field reports --------------------------------------------------------
+
+def _shares(spark: SparkSession, root: str) -> DataFrame:
+    return FR.origin_rating_shares(S.field_histograms(spark, root), S.metric_thresholds(spark, root))
+
+
+def origin_rating_shares(spark: SparkSession, root: str) -> DataFrame:
+    return _shares(spark, root)
+
+
+def rating_trend(spark: SparkSession, root: str) -> DataFrame:
+    return FR.rating_trend(_shares(spark, root))
+
+
+def form_factor_gap(spark: SparkSession, root: str) -> DataFrame:
+    return FR.form_factor_gap(S.field_histograms(spark, root), S.metric_thresholds(spark, root))
+
+
+def connection_rating_mix(spark: SparkSession, root: str) -> DataFrame:
+    return FR.connection_rating_mix(S.field_histograms(spark, root), S.metric_thresholds(spark, root))
+
+
+def top_origins_by_good_share(spark: SparkSession, root: str) -> DataFrame:
+    return FR.top_origins_by_good_share(_shares(spark, root), RANK_COUNTRY, MONTH, RANK_METRIC, TOP_K)
+
+
+def histogram_p75_bin(spark: SparkSession, root: str) -> DataFrame:
+    return FR.histogram_p75_bin(S.field_histograms(spark, root))
+
+
+def vitals_assessment(spark: SparkSession, root: str) -> DataFrame:
+    return FR.vitals_assessment(FR.histogram_p75_bin(S.field_histograms(spark, root)), S.metric_thresholds(spark, root))
+
+
+def origin_month_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return FR.origin_month_gaps(S.field_histograms(spark, root))
+
+
+def form_factor_mix(spark: SparkSession, root: str) -> DataFrame:
+    return FR.form_factor_mix(S.field_histograms(spark, root))
+
+
+def density_totals(spark: SparkSession, root: str) -> DataFrame:
+    return FR.density_totals(S.field_histograms(spark, root))
+
+
+def invalid_histogram_rows(spark: SparkSession, root: str) -> DataFrame:
+    return FR.invalid_histogram_rows(S.field_histograms(spark, root))
+
+
+def registry_coverage(spark: SparkSession, root: str) -> DataFrame:
+    origins = R.home_origins(S.site_registry(spark, root))
+    return FR.registry_coverage(S.field_histograms(spark, root), origins, MONTH)
+
+
+def origin_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return FR.origin_profile_clusters(_shares(spark, root))
+
+
+def field_vs_lab_by_origin(spark: SparkSession, root: str) -> DataFrame:
+    field = _shares(spark, root).where((F.col("country") == "all") & (F.col("metric") == "lcp")).select(
+        "origin", "year_month", F.col("good_share").alias("field_good_share")
+    )
+    lab = AR.lab_lcp_by_origin_month(parsed_responses(spark, root))
+    return field.join(lab, ["origin", "year_month"]).select(
+        "origin", "year_month", "field_good_share", "lab_mean_lcp", "lab_audits"
+    )
+
+
+# --- occurrences ----------------------------------------------------------
+
+def daily_occurrences(spark: SparkSession, root: str) -> DataFrame:
+    return O.daily_occurrences(S.occurrence_log(spark, root), O.local_yesterday(OCCURRENCES_AS_OF))
+
+
+def occurrences_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return O.occurrences_by_day(S.occurrence_log(spark, root))
