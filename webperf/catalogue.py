@@ -27,6 +27,10 @@ from webperf.plans import audit_load as AL
 from webperf.plans import field_load as FL
 from webperf.functions.columns import utc_date, year_month_of
 from webperf.session import work_dir
+from webperf.streaming import jobs as ST
+from webperf.sinks import tables as TB
+from webperf.sinks import tolerant as TA
+from webperf.streaming import sinks as SK
 from webperf.sources import tables as S
 from webperf.sources.audit_json import audit_response_scan as _scan
 from webperf.sources.audit_json import parse_responses
@@ -372,3 +376,38 @@ def daily_occurrences(spark: SparkSession, root: str) -> DataFrame:
 
 def occurrences_by_day(spark: SparkSession, root: str) -> DataFrame:
     return O.occurrences_by_day(S.occurrence_log(spark, root))
+
+
+# --- streams --------------------------------------------------------------
+
+def audit_stream(spark: SparkSession, root: str) -> DataFrame:
+    out = _audit_tables(spark)
+    source = ST.stream_source(spark, S.table_path(root, "audit_responses"), schemas.AUDIT_RESPONSES)
+    query = ST.audit_stream(source, S.site_registry(spark, root), out, work_dir(spark, "audit_stream_ckpt"), DEFAULT_BRAND)
+    query.awaitTermination()
+    return SK.read_batches(spark, out.metrics, schemas.METRICS_TABLE)
+
+
+def occurrence_count_stream(spark: SparkSession, root: str) -> DataFrame:
+    out = work_dir(spark, "occurrence_counts")
+    source = ST.stream_source(spark, S.table_path(root, "occurrence_log"), schemas.OCCURRENCE_LOG)
+    query = ST.occurrence_count_stream(source, out, work_dir(spark, "occurrence_stream_ckpt"))
+    query.awaitTermination()
+    return SK.latest_values(spark, out, schemas.OCCURRENCES_TABLE, ["data", "name"])
+
+
+def hourly_score_stream(spark: SparkSession, root: str) -> DataFrame:
+    out = work_dir(spark, "hourly_scores")
+    source = ST.stream_source(spark, S.table_path(root, "audit_responses"), schemas.AUDIT_RESPONSES)
+    query = ST.hourly_score_stream(source, out, work_dir(spark, "hourly_stream_ckpt"))
+    query.awaitTermination()
+    return SK.latest_values(spark, out, ST.HOURLY_SCORES, ["strategy", "hour"])
+
+
+def tolerant_append(spark: SparkSession, root: str) -> DataFrame:
+    """Formatter rows of every day appended to a fresh metrics table; returns what was stored."""
+    parsed = parsed_responses(spark, root)
+    pairs = A.attach_responses(R.device_requests(S.site_registry(spark, root)), parsed.where("usable"))
+    path = work_dir(spark, "psi_metrics_results")
+    TA.tolerant_append(A.formatter_rows(pairs, F.col("run_date")), schemas.METRICS_TABLE, path, "Data")
+    return TB.read_or_none(spark, path, schemas.METRICS_TABLE)

@@ -44,11 +44,11 @@ def rejected_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _lab_columns(lab: Column) -> list[Column]:
+def _lab_columns(lab: Column, raw_idle: bool = False) -> list[Column]:
     columns = []
     for column, _ in schemas.LAB_AUDITS:
         value = lab.getField(column)
-        if column == "Lab_FCPUIdle":
+        if column == "Lab_FCPUIdle" and not raw_idle:
             whole = F.when(value == F.floor(value), value)
             columns.append(falsy_to_null(whole).cast("long").alias(column))
         else:
@@ -157,7 +157,7 @@ def unanswered_requests(requests: DataFrame, responses_of_the_day: DataFrame) ->
     ).select("entry_id", "strategy", "url")
 
 
-def metrics_rows(pairs: DataFrame, day_column: Column) -> DataFrame:
+def metrics_rows(pairs: DataFrame, day_column: Column, raw_idle: bool = False, keep: list[str] | None = None) -> DataFrame:
     """The 27 stored metrics columns for request/response pairs.
 
     ``Lab_FID`` comes from max-potential-fid but only when real-user data came
@@ -171,9 +171,10 @@ def metrics_rows(pairs: DataFrame, day_column: Column) -> DataFrame:
         F.col("url").alias("Site"),
         F.col("emulated_form_factor").alias("Device"),
         F.col("performance_score").alias("Score"),
-        *_lab_columns(lab),
+        *_lab_columns(lab, raw_idle),
         *_loading_columns(F.col("loading")),
         F.when(F.col("has_loading"), falsy_to_null(lab.getField("max_potential_fid"))).alias("Lab_FID"),
+        *[F.col(c) for c in (keep or [])],
     )
 
 
@@ -230,3 +231,17 @@ def dedup_responses(responses: DataFrame) -> DataFrame:
         "copies",
     )
 
+
+
+
+def formatter_rows(pairs: DataFrame, day_column: Column) -> DataFrame:
+    """Metrics rows as the audit formatter emits them, before typing.
+
+    Lab columns are spelled ``LAB_*``, first-cpu-idle is the raw number (a
+    fractional value is kept), and the requested device rides along as an
+    extra column the table does not declare.
+    """
+    rows = metrics_rows(pairs, day_column, raw_idle=True, keep=["strategy"])
+    return rows.select(
+        *[F.col(c).alias("LAB_" + c[len("Lab_"):]) if c.startswith("Lab_") else F.col(c) for c in rows.columns]
+    )
