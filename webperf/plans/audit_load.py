@@ -70,14 +70,12 @@ def audit_load(
 ) -> AuditLoadResult:
     """Append one day's metrics, suggestions and rejects; returns the counts.
 
-    Like a daily trigger, a second run of the same day appends again; use
+    An append creates a missing table, partitioned by its date column. Like
+    a daily trigger, a second run of the same day appends again; use
     :func:`audit_day_replace` to re-run a day idempotently.
     """
     parsed = parsed_day(responses, day)
     metrics, suggestions, rejects = day_outputs(parsed, registry, day, default_brand)
-    tables.ensure_table(spark, out.metrics, schemas.METRICS_TABLE, "Data")
-    tables.ensure_table(spark, out.suggestions, schemas.SUGGESTIONS_TABLE, "data")
-    tables.ensure_table(spark, out.rejects, schemas.REJECTS_TABLE, "run_date")
     n_metrics = tables.append(metrics, out.metrics, "Data")
     n_suggestions = tables.append(suggestions, out.suggestions, "data")
     n_rejects = tables.append(rejects, out.rejects, "run_date")

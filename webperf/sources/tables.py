@@ -21,8 +21,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.INPUTS[name]).parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    Per-row work on these tables (JSON parsing, bin flattening) is heavy, so
+    a table stored as a few large row groups would otherwise run on a few
+    cores. A large table already has many splits and is returned unchanged.
+    Filters and column pruning still reach the scan below the repartition.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def field_histograms(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "field_histograms")
+    return spread(read_table(spark, root, "field_histograms"))
 
 
 def site_registry(spark: SparkSession, root: str) -> DataFrame:
@@ -38,8 +52,8 @@ def metric_thresholds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_responses(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "audit_responses")
+    return spread(read_table(spark, root, "audit_responses"))
 
 
 def occurrence_log(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "occurrence_log")
+    return spread(read_table(spark, root, "occurrence_log"))

@@ -60,9 +60,11 @@ def audit_stream(
 ) -> StreamingQuery:
     """Keep the metrics, suggestions and rejects tables growing as responses land.
 
-    Each micro-batch is parsed once (persisted for its three outputs), paired
+    Each micro-batch is parsed once (persisted for its three outputs) and
+    written to its own ``batch_id`` partition of each table; a batch mostly
+    holds one day, so the day stays an ordinary column. Responses are paired
     with the registry's requests (a stream-static join re-reading the
-    registry each batch) and dated by each response's own UTC fetch day, so
+    registry each batch) and are dated by each response's own UTC fetch day, so
     late landings carry their fetched date.
     """
 
@@ -73,9 +75,9 @@ def audit_stream(
             day = F.col("run_date")
             metrics = A.metrics_rows(pairs.where(A.fcp_idle_whole(F.col("lab"))), day)
             suggestions = A.suggestion_rows(pairs, day, default_brand, extra=False)
-            write_batch(metrics, batch_id, out.metrics, "Data")
-            write_batch(suggestions, batch_id, out.suggestions, "data")
-            write_batch(A.rejected_rows(parsed), batch_id, out.rejects, "run_date")
+            write_batch(metrics, batch_id, out.metrics)
+            write_batch(suggestions, batch_id, out.suggestions)
+            write_batch(A.rejected_rows(parsed), batch_id, out.rejects)
         finally:
             parsed.unpersist()
 
