@@ -104,4 +104,8 @@ def audit_day_replace(
 
 
 def read_day(spark: SparkSession, path: str, schema, column: str, day: dt.date) -> DataFrame:
-    return tables.read_or_none(spark, path, schema).where(F.col(column) == F.lit(day))
+    """One day of an audit table; empty when the table does not exist yet."""
+    table = tables.read_or_none(spark, path, schema)
+    if table is None:
+        return spark.createDataFrame([], schema)
+    return table.where(F.col(column) == F.lit(day))
