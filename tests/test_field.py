@@ -181,3 +181,44 @@ def test_rated_histograms_plan_is_one_scan_and_one_aggregate_shuffle(spark, sf00
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     # Exchanges: the registry's distinct origins and the single alignment aggregate.
     assert plan.count("Exchange hashpartitioning") <= 2
+
+
+def test_invalid_bins_report_the_first_rule_broken(spark):
+    from webperf.operators import field_reports as FR
+
+    rows = [
+        hist(origin="ok", lcp=[(0, 100, 0.5), (100, None, 0.5)]),
+        hist(origin="density", lcp=[(0, 100, 1.5)], fcp=[(0, 100, None)]),
+        hist(origin="start", lcp=[(None, 100, 0.5), (100, 50, 0.1)]),
+        hist(origin="range", lcp=[(100, 100, 0.5)]),
+        hist(origin="overlap", lcp=[(0, 200, 0.5), (100, 300, 0.5)]),
+        hist(origin="open", lcp=[(0, None, 0.5), (100, 200, 0.5)]),
+        hist(origin="empty", lcp=[], fcp=None),
+    ]
+    got = sorted((r.origin, r.metric, r.reason) for r in FR.invalid_histogram_rows(frame(spark, rows)).collect())
+    assert got == [
+        ("density", "fcp", "bad_density"),
+        ("density", "lcp", "bad_density"),
+        ("open", "lcp", "open_not_last"),
+        ("overlap", "lcp", "overlap"),
+        ("range", "lcp", "empty_range"),
+        ("start", "lcp", "null_start"),
+    ]
+
+
+def test_p75_bin_is_first_bin_reaching_three_quarters(spark):
+    from webperf.operators import field_reports as FR
+
+    rows = [hist(lcp=[(0, 100, 0.5), (100, 200, 0.25), (200, None, 0.25)]), hist(form="desktop", lcp=[(0, 100, 0.1)])]
+    got = {r.metric: r for r in FR.histogram_p75_bin(frame(spark, rows)).collect()}
+    # Totals over forms: 0.6, 0.25, 0.25 of 1.1; 0.75 x 1.1 = 0.825 is first reached by [100, 200).
+    assert got["lcp"].p75_start == D("100") and got["lcp"].p75_end == D("200")
+    assert got["lcp"].total == pytest.approx(1.1)
+
+
+def test_month_scan_repeats_rows_for_repeated_codes(spark):
+    lists = spark.createDataFrame([(7, "fr, fr"), (8, "all,br")], schemas.COUNTRY_LISTS)
+    rows = [hist(country="fr"), hist(country="fr", ym="202312"), hist(country="all"), hist(country="BR")]
+    df = frame(spark, rows)
+    assert FL.histogram_month_scan(df, lists, "202401", 7).count() == 2
+    assert FL.histogram_month_scan(df, lists, "202401", 8).count() == 1
