@@ -5,11 +5,9 @@ Every body below is invented for the test; none is a real audit response.
 
 from __future__ import annotations
 
-import copy
 import datetime as dt
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from webperf import schemas

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from webperf import schemas
-from webperf.functions.columns import month_start
 from webperf.operators import histograms as H
 from webperf.operators.countries import list_codes
 from webperf.operators.registry import home_origins

@@ -40,13 +40,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, creating a local one only when unset.
 
     On a cluster ``spark.checkpoint.dir`` names a shared, fault-tolerant
-    folder and is used as is. A local session without one gets a fresh
-    folder of its own.
+    folder and is used as is; a cluster session without one is an error,
+    since a machine-local folder would not survive a lost executor. Only a
+    local-mode session without one gets a fresh folder of its own.
     """
     current = spark.sparkContext.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not spark.sparkContext.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a shared folder for jobs that write tables")
             current = tempfile.mkdtemp(prefix="webperf-ckpt-")
         spark.sparkContext.setCheckpointDir(current)
         current = spark.sparkContext.getCheckpointDir()

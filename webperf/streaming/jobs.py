@@ -11,12 +11,13 @@ so that state lives on local disk rather than in executor memory.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from webperf import schemas
 from webperf.functions.columns import utc_hour
 from webperf.operators import audits as A
 from webperf.operators.registry import device_requests
@@ -48,8 +49,6 @@ def stream_source(spark: SparkSession, path: str, schema: T.StructType, files_pe
 
 
 def _is_dir(path: str) -> bool:
-    import os
-
     local = path[len("file:"):] if path.startswith("file:") else path
     return "://" in path or os.path.isdir(local)
 
@@ -120,5 +119,3 @@ def hourly_score_stream(responses: DataFrame, out: str, checkpoint: str, trigger
     )
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
-
-OCCURRENCE_COUNTS = schemas.OCCURRENCES_TABLE
