@@ -79,7 +79,7 @@ def train(texts: list[tuple[str, int]], seed: int = 7) -> QualityModel:
     x = np.array([scorer.features(text) for text, _ in curve_rows])
     y = np.array([y for _, y in curve_rows], dtype=float)
     centre, spread = x.mean(0), x.std(0) + 1e-9
-    return model._replace(centre=centre, spread=spread, weights=_logistic(_design(x, centre, spread), y))
+    return model._replace(centre=centre, spread=spread, weights=logistic(_design(x, centre, spread), y))
 
 
 def score(docs: DataFrame, model: QualityModel, name: str = "score", keep: list[str] | None = None) -> DataFrame:
@@ -109,7 +109,7 @@ def _design(x: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray
     return np.hstack([np.ones((len(x), 1)), np.clip((x - centre) / spread, -6, 6)])
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """Newton's method for ridge logistic regression."""
     w = np.zeros(x.shape[1])
     for _ in range(40):

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webperf.llm import decontamination, licenses, quality, subwords
+from webperf.llm import decontamination, licenses, neighbours, quality, subwords, toxicity
 
 FOLDS = 5
 SAMPLE_PER_CLASS = 3000
@@ -63,3 +63,19 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
 def licence_notices(spark: SparkSession, root: str) -> DataFrame:
     """Licence phrases and notices of every document."""
     return licenses.find_licences(read(spark, root, "documents").select("doc_id", "text")).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, judged clause by clause."""
+    docs = read(spark, root, "documents")
+    labels = read(spark, root, "labels").where(quality.fold("doc_id", FOLDS) != 0)
+    model = toxicity.train(quality.labelled_texts(docs, labels, "toxic", SAMPLE_PER_CLASS // 2, SAMPLE_CHARS))
+    scored = toxicity.score(docs, model, keep=["doc_id"])
+    return scored.select(
+        "doc_id", (quality.fold("doc_id", FOLDS) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return neighbours.nearest(read(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
