@@ -23,8 +23,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from webperf.session import ensure_checkpoint_dir
+
 SAMPLE = 20_000
-CELL = 256
 BLOCK = 4096
 BRANCHES = 8
 
@@ -45,7 +46,7 @@ def usable(vector: str = "embedding") -> Column:
     return F.coalesce((F.size(v) > 0) & finite & F.exists(v, lambda x: x != 0), F.lit(False))
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0.97, seed: int = 5) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0.95, seed: int = 5) -> DataFrame:
     """The ``k`` nearest other rows of every query row: (query_id, rank from 1, vec_id, score).
 
     ``vectors`` has ``vec_id`` and ``embedding``. Nearest first, equal scores by
@@ -75,6 +76,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0
             yield asked[["vec_id", "embedding"]].assign(cell=visited, query=True).explode("cell").astype({"cell": "int32"})
 
     placed = rows.mapInPandas(place, f"vec_id long, embedding {dict(rows.dtypes)['embedding']}, cell int, query boolean")
+    ensure_checkpoint_dir(vectors.sparkSession)
+    placed = placed.checkpoint()
     # Rows and queries of a cell, cut into blocks: every block of rows meets every block of queries.
     sizes = placed.groupBy("cell").agg(F.count_if(~F.col("query")).alias("rows"), F.count_if("query").alias("queries"))
     blocks = {r["cell"]: (-(-r["rows"] // BLOCK), -(-r["queries"] // BLOCK)) for r in sizes.collect()}
@@ -96,10 +99,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0
 
 
 def fit(sample: np.ndarray, rows: int, norm: float, k: int, recall: float, seed: int) -> Tree:
-    """A tree of about ``rows / CELL`` cells, as far as the sample can tell them apart, with a calibrated number of visits."""
+    """A tree whose cells hold about ``4 * sqrt(rows)`` rows, with a calibrated number of visits.
+
+    So the work of choosing cells and that of comparing rows grow alike.
+    """
     rng = np.random.default_rng(seed)
     points = _lifted(sample, norm)
-    smallest = max(16, CELL * len(points) // max(rows, 1))
+    smallest = max(16, int(4 * rows**0.5 * len(points) / rows))
     centres, children = [points.mean(0)], [[]]
     waiting = [(0, np.arange(len(points)))]
     while waiting:
