@@ -6,7 +6,8 @@ with the nearest centre until enough cells are visited, a number found by
 widening the search on sample queries until their recall, measured against
 brute force, reaches the target. Every row is put in a cell and compared with
 the queries that visit it, in blocks of bounded size, so that a cell with a
-third of all rows is many tasks.
+third of all rows is many tasks. A query also knows its ``k``-th best score in
+the sample's part of its cells, and blocks return nothing below it.
 
 The largest inner product becomes the smallest distance when each vector is
 scaled by the largest norm and one coordinate fills its length up to 1.
@@ -37,6 +38,8 @@ class Tree(NamedTuple):
     children: list[list[int]]
     norm: float
     visits: int
+    sample: np.ndarray
+    sample_cells: np.ndarray
 
 
 def usable(vector: str = "embedding") -> Column:
@@ -70,12 +73,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0
         """Each row once in its own cell and, as a query, once in each cell it visits."""
         for frame in frames:
             points = np.array(frame["embedding"].tolist(), dtype=np.float64)
-            yield frame[["vec_id", "embedding"]].assign(cell=cells(shared.value, points), query=False)
+            yield frame[["vec_id", "embedding"]].assign(cell=cells(shared.value, points), query=False, least=0.0)
             asked = frame[frame["is_query"]]
             visited = [visit(shared.value, q, shared.value.visits) for q in points[frame["is_query"].to_numpy(dtype=bool)]]
-            yield asked[["vec_id", "embedding"]].assign(cell=visited, query=True).explode("cell").astype({"cell": "int32"})
+            least = floors(shared.value, points[frame["is_query"].to_numpy(dtype=bool)], visited, k)
+            yield asked[["vec_id", "embedding"]].assign(cell=visited, query=True, least=least).explode("cell").astype({"cell": "int32"})
 
-    placed = rows.mapInPandas(place, f"vec_id long, embedding {dict(rows.dtypes)['embedding']}, cell int, query boolean")
+    placed = rows.mapInPandas(place, f"vec_id long, embedding {dict(rows.dtypes)['embedding']}, cell int, query boolean, least double")
     ensure_checkpoint_dir(vectors.sparkSession)
     placed = placed.checkpoint()
     # Rows and queries of a cell, cut into blocks: every block of rows meets every block of queries.
@@ -120,8 +124,9 @@ def fit(sample: np.ndarray, rows: int, norm: float, k: int, recall: float, seed:
             waiting.append((len(centres), members[labels == i]))
             centres.append(centre)
             children.append([])
-    tree = Tree(np.array(centres), children, norm, 1)
+    tree = Tree(np.array(centres), children, norm, 1, sample, np.zeros(len(sample), np.int32))
     cell = cells(tree, sample)
+    tree = tree._replace(sample_cells=cell)
     asked = sample[rng.choice(len(sample), min(200, len(sample)), replace=False)]
     leaves = sum(not c for c in children)
     best = np.argsort(-(asked @ sample.T), axis=1, kind="stable")[:, : k + 1]
@@ -184,22 +189,41 @@ def _k_means(points: np.ndarray, k: int, rng: np.random.Generator, rounds: int =
     return np.searchsorted(used, labels), centres[used]
 
 
+def floors(tree: Tree, queries: np.ndarray, visited: list[list[int]], k: int) -> np.ndarray:
+    """A score that ``k`` other rows in the visited cells reach for sure: those of the sample do.
+
+    One row of the sample may be the query itself, so the next best counts.
+    """
+    if len(tree.sample) <= k or not len(queries):
+        return np.full(len(queries), -np.inf)
+    parts = []
+    for low in range(0, len(queries), 256):
+        seen = np.zeros((len(queries[low : low + 256]), len(tree.centres)), dtype=bool)
+        for i, found in enumerate(visited[low : low + 256]):
+            seen[i, found] = True
+        products = np.where(seen[:, tree.sample_cells], queries[low : low + 256] @ tree.sample.T, -np.inf)
+        parts.append(np.partition(products, -k - 1, axis=1)[:, -k - 1])
+    best = np.concatenate(parts)
+    return np.where(np.isfinite(best), best - 1e-9 * (1 + np.abs(best)), -np.inf)
+
+
 def _compare(members: pd.DataFrame, asked: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` nearest members of each query of one pair of blocks."""
-    out = []
+    """The ``k`` nearest members of each query of one pair of blocks, as far as they can be among its nearest of all."""
+    out = [pd.DataFrame({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})]
     if len(members) and len(asked):
-        members = members.sort_values("vec_id")
-        ids = members["vec_id"].to_numpy()
+        ids, query_ids = members["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
         points = np.array(members["embedding"].tolist(), dtype=np.float64)
         queries = np.array(asked["embedding"].tolist(), dtype=np.float64)
-        for low in range(0, len(queries), 256):
-            products = queries[low : low + 256] @ points.T
-            floor = np.partition(products, -k - 1, axis=1)[:, -k - 1] if len(ids) > k else np.full(len(products), -np.inf)
-            for i, row in enumerate(products):
-                # Equal vectors must get equal scores, which a matrix product does not promise.
-                near = np.flatnonzero(row >= floor[i] - 1e-9 * (1 + abs(floor[i]))) if len(ids) > k else np.arange(len(ids))
-                near = near[ids[near] != asked["vec_id"].iat[low + i]]
-                score = (points[near] * queries[low + i]).sum(1)
-                best = np.argsort(-score, kind="stable")[:k]
-                out.append(pd.DataFrame({"query_id": asked["vec_id"].iat[low + i], "vec_id": ids[near[best]], "score": score[best]}))
-    return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
+        least = asked["least"].to_numpy()
+        for low in range(0, len(queries), 64):
+            q, m = np.nonzero(queries[low : low + 64] @ points.T >= least[low : low + 64, None])
+            q += low
+            other = query_ids[q] != ids[m]
+            q, m = q[other], m[other]
+            # Equal vectors must get equal scores, which a matrix product does not promise.
+            score = (points[m] * queries[q]).sum(1)
+            order = np.lexsort((ids[m], -score, q))
+            q, m, score = q[order], m[order], score[order]
+            best = np.arange(len(q)) - np.searchsorted(q, q) < k
+            out.append(pd.DataFrame({"query_id": query_ids[q[best]], "vec_id": ids[m[best]], "score": score[best]}))
+    return pd.concat(out)
