@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webperf.llm import decontamination, licenses, neighbours, quality, subwords, toxicity
+from webperf.llm import decontamination, licenses, neighbours, quality, similar_texts, subwords, toxicity
 
 FOLDS = 5
 SAMPLE_PER_CLASS = 3000
@@ -79,3 +79,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     return neighbours.nearest(read(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near copies that each document belongs to."""
+    return similar_texts.similar_texts(read(spark, root, "documents"))
