@@ -16,11 +16,13 @@ groups are cut into blocks, and every pair of blocks is its own piece of work.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
@@ -59,8 +61,10 @@ def similar_texts(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("id"), F.count("*").alias("n_copies"), F.first("sketch").alias("sketch"), F.first("paths").alias("paths")
     )
     candidates = components(_candidate_links(sets))
-    texts = candidates.join(docs.select(F.col("doc_id").alias("id"), "text"), "id")
-    links = _grouped_links(texts, "component", "text string", _text_links).checkpoint()
+    sizes = candidates.groupBy("component").agg(F.count("*").alias("size"))
+    packed = with_text_columns(docs.select(F.col("doc_id").alias("id"), "text"), _pack, [StructField("packed", BinaryType())], keep=["id"])
+    texts = candidates.join(sizes, "component").join(packed, "id")
+    links = _grouped_links(texts, "component", "packed", _text_links).checkpoint()
     classes = components(links)
     counts = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
     known = sets.select("set_key", "id", "n_copies").join(classes, "id", "left").join(counts, "id", "left")
@@ -120,22 +124,28 @@ def _candidate_links(sets: DataFrame) -> DataFrame:
     """Links between texts whose sketches agree, from all buckets of all runs."""
     n = len(DEPTHS)
     path = F.explode(F.transform(F.sequence(F.lit(0), F.lit(runs_needed() - 1)), lambda r: F.slice("paths", r * n + 1, n)))
-    rows = sets.select("id", "sketch", path.alias("path")).withColumn("bucket", F.col("path")[0])
-    for depth in range(1, n):
-        large = rows.groupBy("bucket").count().where(F.col("count") > LARGE).select("bucket", F.lit(True).alias("large"))
-        rows = rows.join(large, "bucket", "left").withColumn("bucket", F.when(F.col("large"), F.col("path")[depth]).otherwise(F.col("bucket")))
-        rows = rows.drop("large")
-    return _grouped_links(rows.drop("path"), "bucket", "sketch binary", _sketch_links)
+    rows, buckets = sets.select("id", path.alias("path")), []
+    for depth in range(n):
+        keyed = rows.select("id", "path", F.col("path")[depth].alias("bucket"))
+        sizes = keyed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+        keyed = keyed.join(sizes, "bucket")
+        small = F.lit(depth == n - 1) | (F.col("size") <= LARGE)
+        buckets.append(keyed.where(small).select("id", "bucket", "size"))
+        rows = keyed.where(~small).select("id", "path")
+    found = functools.reduce(DataFrame.unionByName, buckets)
+    return _grouped_links(found.join(sets.select("id", "sketch"), "id"), "bucket", "sketch", _sketch_links)
 
 
 def _grouped_links(rows: DataFrame, key: str, value: str, link: Callable) -> DataFrame:
-    """Applies ``link`` (ids, values) to each group of rows with equal ``key``; a group over ``BLOCK`` rows to each pair of its blocks."""
-    name = value.split()[0]
-    sizes = rows.groupBy(key).count().where("count > 1").select(key, F.ceil(F.col("count") / BLOCK).cast("int").alias("_blocks"))
-    rows = rows.join(sizes, key)
-    own = F.pmod(F.xxhash64("id"), F.col("_blocks")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda j: F.xxhash64(F.least(own, j), F.greatest(own, j)))
-    keyed = rows.select("id", name, key, F.explode(pairs).alias("_pair")).select(F.xxhash64(key, "_pair").alias("_group"), "id", name)
+    """Applies ``link`` to the values of each group of rows with equal ``key``.
+
+    ``size`` is the number of rows of the group; one over ``BLOCK`` rows is
+    cut into blocks and every pair of its blocks is a group of its own.
+    """
+    n = F.ceil(F.col("size") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("id"), n).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), n - 1), lambda j: F.xxhash64(F.least(own, j), F.greatest(own, j)))
+    keyed = rows.select("id", value, key, F.explode(pairs).alias("_pair")).select(F.xxhash64(key, "_pair").alias("_group"), "id", value)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, ids, values = None, [], []
@@ -184,8 +194,15 @@ def _sketch_links(sketches: list[bytes]) -> list[tuple[int, int]]:
     return forest(len(table), lambda i, others: (table[others] == table[i]).mean(1) >= SKETCH_THRESHOLD)
 
 
-def _text_links(texts: list[str | None]) -> list[tuple[int, int]]:
-    sets = list(_sets([(t or "").encode() for t in texts]))
+def _pack(texts: list[bytes]) -> list[list]:
+    """Compressed texts: they travel twice."""
+    compress = zstandard.ZstdCompressor(level=3).compress
+    return [[compress(t) for t in texts]]
+
+
+def _text_links(packed: list[bytes]) -> list[tuple[int, int]]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    sets = [s for p in packed for s in _sets([unpack(p)])]
     sizes = np.array([len(s) for s in sets])
 
     def similar(i: int, others: np.ndarray) -> np.ndarray:
