@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webperf.llm import decontamination, licenses, neighbours, quality, similar_texts, subwords, toxicity
+from webperf.llm import decontamination, licenses, neighbours, quality, repeated_lines, similar_texts, subwords, toxicity
 
 FOLDS = 5
 SAMPLE_PER_CLASS = 3000
@@ -84,3 +84,12 @@ def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The class of near copies that each document belongs to."""
     return similar_texts.similar_texts(read(spark, root, "documents"))
+
+
+def line_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How many and which lines of each document repeat an earlier line of the corpus."""
+    docs = read(spark, root, "documents")
+    gone = repeated_lines.repeated_lines(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
+    counted = docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
+    removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
+    return counted.join(gone, "doc_id", "left").select("doc_id", "n_lines", F.size(removed).alias("n_removed"), removed.alias("removed_lines"))
