@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webperf.llm import decontamination, licenses, neighbours, quality, repeated_lines, similar_texts, subwords, toxicity
+from webperf.llm import decontamination, licenses, neighbours, quality, repeated_lines, repeated_passages, similar_texts, subwords, toxicity
 
 FOLDS = 5
 SAMPLE_PER_CLASS = 3000
@@ -93,3 +93,8 @@ def line_repeats(spark: SparkSession, root: str) -> DataFrame:
     counted = docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
     removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
     return counted.join(gone, "doc_id", "left").select("doc_id", "n_lines", F.size(removed).alias("n_removed"), removed.alias("removed_lines"))
+
+
+def passage_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes that stand elsewhere too."""
+    return repeated_passages.without_repeats(read(spark, root, "documents")).drop("kept")

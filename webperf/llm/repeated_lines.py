@@ -18,10 +18,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from webperf.session import ensure_checkpoint_dir
+
 THRESHOLD = 0.8
 LEAST_WORDS = 5
-# Rarity is counted for this many groups of words, told apart by their fingerprint.
-RARITY_GROUPS = 1 << 18
+# Rarity is counted for groups of words that share so many leading bits of their fingerprint.
+RARITY_BITS = 18
+_EDGES = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
@@ -32,13 +35,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     against all earlier ones, those that repeat something themselves included.
     Lines of fewer than five different words never match: they recur by
     chance. Null and empty texts have no such line. Words are compared by
-    their 32-bit fingerprints.
+    fingerprints of 31 bits.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     lines = _lines(docs)
     words = lines.select(F.explode("words").alias("word"))
     sets = _sets(lines, _rarity(docs.sparkSession, words))
     whole = sets.groupBy("key").agg(F.min("at").alias("first"), F.first("members").alias("members"))
-    whole = whole.withColumns({"n": F.size("members"), "low": _parity(0), "high": _parity(6)})
+    whole = whole.withColumns({"n": F.size("members"), "low": _parity(0), "high": _parity(6)}).checkpoint()
     starts = _starts(whole)
     earliest = Window.partitionBy("word").orderBy("first")
     led = starts.withColumn("lead", F.first(F.struct("key", "first", "n", "i", "low", "high")).over(earliest))
@@ -63,34 +67,36 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
 def _lines(docs: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    return lines.select(F.struct("doc_id", "line").alias("at"), F.split(F.lower("words"), _SEPARATORS).alias("words"))
+    return lines.select(F.struct("doc_id", "line").alias("at"), F.split(F.btrim(F.lower("words"), F.lit(_EDGES)), _SEPARATORS).alias("words"))
 
 
 def _rarity(spark, words: DataFrame) -> Column:
     """An array with the magnitude of the count of each group of words; its size is fixed."""
-    groups = spark.range(RARITY_GROUPS).select(F.col("id").cast("int").alias("group"), F.lit(0).alias("n"))
-    counted = words.select(F.hash("word").bitwiseAND(RARITY_GROUPS - 1).alias("group"), F.lit(1).alias("n"))
+    groups = spark.range(1 << RARITY_BITS).select(F.col("id").cast("int").alias("group"), F.lit(0).alias("n"))
+    counted = words.select(F.shiftrightunsigned(F.hash("word"), 32 - RARITY_BITS).alias("group"), F.lit(1).alias("n"))
     counts = counted.unionByName(groups).groupBy("group").agg(F.sum("n").alias("n"))
-    level = F.round(4 * F.log2(F.col("n") + 1)).cast("int").alias("level")
+    level = F.least(F.round(1.2 * F.log2(F.col("n") + 1)), F.lit(31)).cast("int").alias("level")
     return counts.agg(F.transform(F.sort_array(F.collect_list(F.struct("group", level))), lambda g: g["level"]).alias("levels")).scalar()
 
 
 def _sets(lines: DataFrame, rarity: Column) -> DataFrame:
-    """The ordered set of each line: rarity above the fingerprint in one number, so that sorting orders by both."""
+    """The ordered set of each line: rarity above fingerprint bits in one number, so that sorting orders by both."""
     def member(word: Column) -> Column:
         h = F.hash(word)
-        level = F.get("rarity", h.bitwiseAND(RARITY_GROUPS - 1)).cast("long")
-        return F.shiftleft(level, 32).bitwiseOR(h.cast("long").bitwiseAND(0xFFFFFFFF))
+        level = F.get("rarity", F.shiftrightunsigned(h, 32 - RARITY_BITS))
+        return F.shiftleft(level, 26).bitwiseOR(h.bitwiseAND((1 << 26) - 1))
 
-    members = F.array_sort(F.array_distinct(F.transform(F.array_remove("words", ""), member)))
-    # The optimizer puts the array back into the one expression that reads it, so no row carries it.
-    sets = lines.select("at", "words", rarity.alias("rarity")).select("at", members.alias("members")).where(F.size("members") >= LEAST_WORDS)
-    return sets.select(F.xxhash64("members").alias("key"), "at", "members")
+    members = F.sort_array(F.array_distinct(F.transform("words", member)))
+    # The optimizer puts the array back into the one expression that reads it, so no row carries it; a
+    # generator of one row keeps it from working out the members again wherever they are read.
+    sets = lines.select("at", "words", rarity.alias("rarity")).select("at", members.alias("members"))
+    sets = sets.select("at", F.explode(F.array("members")).alias("members"))
+    return sets.where(F.size("members") >= LEAST_WORDS).select(F.xxhash64("members").alias("key"), "at", "members")
 
 
 def _parity(shift: int) -> Column:
     """64 bits, each telling whether an odd number of members fall on it: sets that differ in d members differ in at most d bits."""
-    return F.aggregate("members", F.lit(0).cast("long"), lambda bits, m: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(m, 18 + shift).bitwiseAND(63).cast("int"))))
+    return F.aggregate("members", F.lit(0).cast("long"), lambda bits, m: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(m, shift).bitwiseAND(63))))
 
 
 def _starts(whole: DataFrame) -> DataFrame:
