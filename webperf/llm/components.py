@@ -17,7 +17,7 @@ from webperf.session import ensure_checkpoint_dir
 def components(links: DataFrame) -> DataFrame:
     """(id, component) for every id that has a link in ``links`` (a, b); the component is its smallest id."""
     ensure_checkpoint_dir(links.sparkSession)
-    edges = links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    edges = links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint()
     before = None
     while True:
         edges = _small_star(_large_star(edges)).distinct().checkpoint()

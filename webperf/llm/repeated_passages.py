@@ -75,11 +75,12 @@ def _span(place) -> list:
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each anchor its fingerprint, that of its surroundings, its text, and its place."""
     for batch in batches:
-        texts = [zstandard.decompress(p) for p in batch.column("packed").to_pylist()]
+        packed = batch.column("packed").to_pylist()
         keys = batch.column("key").to_numpy()
-        for low, high in groups(texts, 1_000_000):
-            data = np.frombuffer(b"".join(texts[low:high]), np.uint8)
-            ends = np.cumsum([len(t) for t in texts[low:high]])
+        for low, high in groups(packed, 25_000):
+            texts = [zstandard.decompress(p) for p in packed[low:high]]
+            data = np.frombuffer(b"".join(texts), np.uint8)
+            ends = np.cumsum([len(t) for t in texts])
             if len(data) < LENGTH:
                 continue
             prefix = prefix_hashes(data)
@@ -136,9 +137,9 @@ def _smallest(grams: np.ndarray) -> np.ndarray:
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes around the anchors that have to be compared."""
-    for batch in batches:
+    for part in (b.slice(low, 1000) for b in batches for low in range(0, b.num_rows, 1000)):
         grams, keys, starts, around = [], [], [], []
-        for key, packed, at in zip(*[c.to_pylist() for c in batch.columns]):
+        for key, packed, at in zip(*[c.to_pylist() for c in part.columns]):
             text = zstandard.decompress(packed)
             for a in at:
                 start = a["place"] >> 16
@@ -176,8 +177,8 @@ def _equal_windows(table: pa.Table) -> list[pa.Array]:
     equal = np.flatnonzero(hashes[order][1:] == hashes[order][:-1])
     left, right = at[order[equal]], at[order[equal + 1]]
     true = np.ones(len(equal), dtype=bool)
-    for low in range(0, len(equal), 50_000):
-        part = slice(low, low + 50_000)
+    for low in range(0, len(equal), 5_000):
+        part = slice(low, low + 5_000)
         reach = np.arange(LENGTH)
         true[part] = (data[left[part, None] + reach] == data[right[part, None] + reach]).all(1)
     hit = np.zeros(len(at), dtype=bool)
@@ -193,19 +194,22 @@ def _equal_windows(table: pa.Table) -> list[pa.Array]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
+    types = [pa.int64()] * 4 + [pa.string(), pa.binary()]
     for batch in batches:
-        rows = []
-        for doc_id, packed, spans in zip(*[c.to_pylist() for c in batch.columns]):
-            text = zstandard.decompress(packed)
-            merged: list[list[int]] = []
-            for start, end in sorted((s["start"], s["end"]) for s in spans or ()):
-                if merged and start <= merged[-1][1]:
-                    merged[-1][1] = max(merged[-1][1], end)
-                else:
-                    merged.append([start, end])
-            borders = [0, *[b for span in merged for b in span], len(text)]
-            kept = b"".join(text[a:b] for a, b in zip(borders[::2], borders[1::2]))
-            rows.append((doc_id, len(text), len(text) - len(kept), len(merged), hashlib.sha256(kept).hexdigest(), kept))
-        types = [pa.int64()] * 4 + [pa.string(), pa.binary()]
-        names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, types)], names)
+        for low in range(0, batch.num_rows, 1000):
+            rows = [_kept(*row) for row in zip(*[c.to_pylist() for c in batch.slice(low, 1000).columns])]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+
+def _kept(doc_id: int, packed: bytes, spans: list[dict] | None) -> tuple:
+    text = zstandard.decompress(packed)
+    merged: list[list[int]] = []
+    for start, end in sorted((s["start"], s["end"]) for s in spans or ()):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    borders = [0, *[b for span in merged for b in span], len(text)]
+    kept = b"".join(text[a:b] for a, b in zip(borders[::2], borders[1::2]))
+    return doc_id, len(text), len(text) - len(kept), len(merged), hashlib.sha256(kept).hexdigest(), kept

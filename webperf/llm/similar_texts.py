@@ -59,7 +59,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     sketched = with_text_columns(docs.select("doc_id", "text"), sketch, fields, keep=["doc_id"]).checkpoint()
     sets = sketched.where("set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("id"), F.count("*").alias("n_copies"), F.first("sketch").alias("sketch"), F.first("paths").alias("paths")
-    )
+    ).checkpoint()
     candidates = components(_candidate_links(sets))
     sizes = candidates.groupBy("component").agg(F.count("*").alias("size"))
     packed = with_text_columns(docs.select(F.col("doc_id").alias("id"), "text"), _pack, [StructField("packed", BinaryType())], keep=["id"])
