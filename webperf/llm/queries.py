@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webperf.llm import decontamination, licenses, neighbours, quality, repeated_lines, repeated_passages, similar_texts, subwords, toxicity
+from webperf.llm import decontamination, language_model, licenses, neighbours, quality, repeated_lines, repeated_passages, similar_texts, subwords, toxicity
 
 FOLDS = 5
 SAMPLE_PER_CLASS = 3000
@@ -98,3 +98,10 @@ def line_repeats(spark: SparkSession, root: str) -> DataFrame:
 def passage_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without passages of 200 bytes that stand elsewhere too."""
     return repeated_passages.without_repeats(read(spark, root, "documents")).drop("kept")
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """The log probability of each document under word counts and under the language model; fold 2 of 7 is held out."""
+    held_out = quality.fold("doc_id", 7) == 2
+    scored = language_model.score_texts(read(spark, root, "documents"), ~held_out, tokenizer_path())
+    return scored.select("doc_id", held_out.alias("held_out"), *[c for c in scored.columns if c != "doc_id"])

@@ -23,10 +23,16 @@ WORD_BYTES = bytes(
 
 
 class Words(NamedTuple):
-    """Words of several texts in order; ``first[d]`` to ``first[d + 1]`` are those of text ``d``."""
+    """Words of several texts in order; ``first[d]`` to ``first[d + 1]`` are those of text ``d``.
+
+    Word ``i`` is ``joined[start[i]:end[i]]``.
+    """
 
     hashes: np.ndarray
     first: np.ndarray
+    joined: bytes
+    start: np.ndarray
+    end: np.ndarray
 
 
 def powers(n: int) -> np.ndarray:
@@ -67,9 +73,9 @@ def _inverse_power(n: int) -> np.uint64:
     return np.uint64(pow(int(_BASE), -int(n), 1 << 64))
 
 
-def word_hashes(items: list[bytes]) -> Words:
-    """Fingerprints of all words of ``items`` after lower-casing A-Z."""
-    joined = b" ".join(items).translate(WORD_BYTES)
+def word_hashes(items: list[bytes], table: bytes = WORD_BYTES) -> Words:
+    """Fingerprints of all words of ``items``; ``table`` says what each byte becomes, blanks lie between words."""
+    joined = b" ".join(items).translate(table)
     data = np.frombuffer(joined, dtype=np.uint8)
     inside = np.zeros(len(data) + 2, dtype=np.int8)
     inside[1:-1] = data != 32
@@ -77,7 +83,7 @@ def word_hashes(items: list[bytes]) -> Words:
     start, end = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     text_starts = np.concatenate([[0], np.cumsum([len(x) + 1 for x in items])])
     hashes = mix(span_hashes(prefix_hashes(data), start, end)) if len(start) else np.zeros(0, np.uint64)
-    return Words(hashes, np.searchsorted(start, text_starts))
+    return Words(hashes, np.searchsorted(start, text_starts), joined, start, end)
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
