@@ -12,18 +12,17 @@ they count.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField
+from pyspark.sql.types import BinaryType, StructField
 
-from webperf.llm.batches import groups, with_text_columns
+from webperf.llm.batches import groups, texts, with_text_columns
 from webperf.llm.words import mix, prefix_hashes, span_hashes
 
 LENGTH = 200
@@ -40,13 +39,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     texts are empty; shorter texts than 200 bytes stay whole. ``kept`` holds
     the remaining bytes, which may cut a letter in two.
     """
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
     packed = with_text_columns(
-        docs.select("doc_id", "text"),
-        lambda texts: [[zstandard.compress(t, 3) for t in texts], [int.from_bytes(hashlib.blake2b(t, digest_size=7).digest()) for t in texts]],
-        [StructField("packed", BinaryType()), StructField("digest", LongType())],
-        keep=["doc_id"],
-    ).select(F.xxhash64("doc_id", "digest").alias("key"), "doc_id", "packed")
-    places = packed.mapInArrow(_anchors, "gram long, around long, key long, place long")
+        keyed, lambda texts: [[zstandard.compress(t, 3) for t in texts]], [StructField("packed", BinaryType())], keep=["key", "doc_id"]
+    )
+    places = keyed.select("key", "text").mapInArrow(_anchors, "gram long, around long, key long, place long")
     same, alike = Window.partitionBy("gram", "around"), Window.partitionBy("gram")
     places = places.select(
         "*", F.count("*").over(same).alias("same"), F.count("*").over(alike).alias("alike"), F.row_number().over(same.orderBy("key", "place")).alias("number")

@@ -14,6 +14,7 @@ import numpy as np
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
+_PIECE = 1 << 20
 _powers = np.ones(1, dtype=np.uint64)
 
 # Lower-cases A-Z and blanks every ASCII byte that is no letter or digit.
@@ -82,7 +83,14 @@ def word_hashes(items: list[bytes], table: bytes = WORD_BYTES) -> Words:
     edges = np.diff(inside)
     start, end = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     text_starts = np.concatenate([[0], np.cumsum([len(x) + 1 for x in items])])
-    hashes = mix(span_hashes(prefix_hashes(data), start, end)) if len(start) else np.zeros(0, np.uint64)
+    hashes = np.zeros(len(start), np.uint64)
+    low = 0
+    while low < len(start):
+        # The running sums take eight times the text's room, so long inputs are hashed piece by piece.
+        high = max(low + 1, int(np.searchsorted(end, start[low] + _PIECE)))
+        first, piece = start[low], data[start[low] : end[high - 1]]
+        hashes[low:high] = mix(span_hashes(prefix_hashes(piece), start[low:high] - first, end[low:high] - first))
+        low = high
     return Words(hashes, np.searchsorted(start, text_starts), joined, start, end)
 
 
