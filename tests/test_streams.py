@@ -48,8 +48,8 @@ def test_audit_stream_equals_daily_loads(spark, sf0001, scratch):
     landing = land_in_parts(responses, scratch, "landed_at")
     out = AL.AuditTables(f"{scratch}/m", f"{scratch}/s", f"{scratch}/r")
     source = ST.stream_source(spark, landing, schemas.AUDIT_RESPONSES, files_per_batch=1)
-    ST.audit_stream(source, registry, out, f"{scratch}/ckpt", "house").awaitTermination()
-    ST.audit_stream(ST.stream_source(spark, landing, schemas.AUDIT_RESPONSES, 1), registry, out, f"{scratch}/ckpt", "house").awaitTermination()
+    ST.audit_stream(source, lambda: registry, out, f"{scratch}/ckpt", "house").awaitTermination()
+    ST.audit_stream(ST.stream_source(spark, landing, schemas.AUDIT_RESPONSES, 1), lambda: registry, out, f"{scratch}/ckpt", "house").awaitTermination()
     streamed = SK.read_batches(spark, out.metrics, schemas.METRICS_TABLE).collect()
     from webperf.sources.audit_json import parse_responses
 

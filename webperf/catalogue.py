@@ -25,7 +25,6 @@ from webperf.operators import histograms as H
 from webperf.operators import registry as R
 from webperf.plans import audit_load as AL
 from webperf.plans import field_load as FL
-from webperf.functions.columns import utc_date, year_month_of
 from webperf.session import work_dir
 from webperf.streaming import jobs as ST
 from webperf.sinks import tables as TB
@@ -180,28 +179,31 @@ def order_opportunities(spark: SparkSession, root: str) -> DataFrame:
     return A.order_opportunities(parsed_responses(spark, root))
 
 
+def _responses_of_day(spark: SparkSession, root: str) -> DataFrame:
+    """The landed responses of the audit day, chosen at the scan."""
+    return AL.fetched_between(S.audit_responses(spark, root), AUDIT_DAY, AUDIT_DAY + dt.timedelta(days=1))
+
+
 def attach_responses(spark: SparkSession, root: str) -> DataFrame:
-    responses = S.audit_responses(spark, root).withColumn("run_date", utc_date(F.col("fetched_at")))
-    day = responses.where(F.col("run_date") == F.lit(AUDIT_DAY)).select("response_id", "url", "strategy")
+    day = _responses_of_day(spark, root).select("response_id", "url", "strategy")
     return A.attach_responses(R.device_requests(S.site_registry(spark, root)), day).select(
         "entry_id", "response_id", "url", "strategy", "brand", "page"
     )
 
 
 def unanswered_requests(spark: SparkSession, root: str) -> DataFrame:
-    responses = S.audit_responses(spark, root).withColumn("run_date", utc_date(F.col("fetched_at")))
-    day = responses.where(F.col("run_date") == F.lit(AUDIT_DAY))
+    day = _responses_of_day(spark, root)
     return A.unanswered_requests(R.device_requests(S.site_registry(spark, root)), day)
 
 
 def suggestion_rows(spark: SparkSession, root: str) -> DataFrame:
-    parsed = parsed_responses(spark, root)
+    parsed = parse_responses(_responses_of_day(spark, root))
     pairs = AL.day_pairs(parsed, S.site_registry(spark, root), AUDIT_DAY).where("usable")
     return A.suggestion_rows(pairs, F.lit(AUDIT_DAY).cast("date"), DEFAULT_BRAND)
 
 
 def dedup_responses(spark: SparkSession, root: str) -> DataFrame:
-    return A.dedup_responses(S.audit_responses(spark, root))
+    return A.dedup_responses(S.read_table(spark, root, "audit_responses"))
 
 
 def _audit_tables(spark: SparkSession) -> AL.AuditTables:
@@ -246,9 +248,10 @@ def score_regressions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_opportunities(spark: SparkSession, root: str) -> DataFrame:
-    suggestions = _suggestions_all_days(spark, root)
-    month = suggestions.where(year_month_of(F.col("data")) == F.lit(TOP_MONTH))
-    return AR.top_opportunities(month, TOP_K)
+    first = dt.datetime.strptime(TOP_MONTH, "%Y%m").date()
+    end = (first + dt.timedelta(days=31)).replace(day=1)
+    parsed = parse_responses(AL.fetched_between(S.audit_responses(spark, root), first, end))
+    return AR.top_opportunities(_suggestions_all_days(spark, root, parsed), TOP_K)
 
 
 def opportunity_frequency(spark: SparkSession, root: str) -> DataFrame:
@@ -383,7 +386,7 @@ def occurrences_by_day(spark: SparkSession, root: str) -> DataFrame:
 def audit_stream(spark: SparkSession, root: str) -> DataFrame:
     out = _audit_tables(spark)
     source = ST.stream_source(spark, S.table_path(root, "audit_responses"), schemas.AUDIT_RESPONSES)
-    query = ST.audit_stream(source, S.site_registry(spark, root), out, work_dir(spark, "audit_stream_ckpt"), DEFAULT_BRAND)
+    query = ST.audit_stream(source, lambda: S.site_registry(spark, root), out, work_dir(spark, "audit_stream_ckpt"), DEFAULT_BRAND)
     query.awaitTermination()
     return SK.read_batches(spark, out.metrics, schemas.METRICS_TABLE)
 

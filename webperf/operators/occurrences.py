@@ -28,10 +28,9 @@ def daily_occurrences(log: DataFrame, day: dt.date) -> DataFrame:
 
     The day is a range on the stored timestamp, so it reaches the Parquet scan.
     """
-    start = dt.datetime.combine(day, dt.time(0))
-    end = start + dt.timedelta(days=1)
+    start, end = (F.lit(d).cast("date").cast("timestamp_ntz") for d in (day, day + dt.timedelta(days=1)))
     return (
-        log.where((F.col("data") >= F.lit(start).cast("timestamp_ntz")) & (F.col("data") < F.lit(end).cast("timestamp_ntz")))
+        log.where((F.col("data") >= start) & (F.col("data") < end))
         .groupBy("name")
         .agg(F.count_distinct("data").alias("ocorrencias"))
         .select(F.lit(day).cast("date").alias("data"), "name", "ocorrencias")

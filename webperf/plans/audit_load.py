@@ -55,13 +55,18 @@ def day_outputs(parsed: DataFrame, registry: DataFrame, day: dt.date, default_br
     return metrics, suggestions, rejects
 
 
+def fetched_between(responses: DataFrame, first: dt.date, end: dt.date) -> DataFrame:
+    """The responses fetched from ``first`` until before ``end`` (UTC days).
+
+    A range on the raw instant reaches the scan as a pushed filter.
+    """
+    start, stop = (F.lit(dt.datetime.combine(d, dt.time(0), tzinfo=dt.timezone.utc)) for d in (first, end))
+    return responses.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < stop))
+
+
 def parsed_day(responses: DataFrame, day: dt.date) -> DataFrame:
     """The parsed responses fetched on ``day`` (UTC), checkpointed once."""
-    day_start = dt.datetime.combine(day, dt.time(0), tzinfo=dt.timezone.utc)
-    day_end = day_start + dt.timedelta(days=1)
-    # A range on the raw instant reaches the scan as a pushed filter.
-    fetched = responses.where((F.col("fetched_at") >= F.lit(day_start)) & (F.col("fetched_at") < F.lit(day_end)))
-    return parse_responses(fetched).checkpoint(eager=True)
+    return parse_responses(fetched_between(responses, day, day + dt.timedelta(days=1))).checkpoint(eager=True)
 
 
 def audit_load(

@@ -32,6 +32,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "webpe
     builder = builder.config("spark.driver.memory", "8g")
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    spark.conf.set("webperf.scanPartitions", str(cores))
     ensure_checkpoint_dir(spark)
     return spark
 

@@ -57,27 +57,34 @@ def replace_partition(
 ) -> None:
     """Make ``df`` the whole content of partition ``partition = value``.
 
-    A static ``INSERT OVERWRITE ... PARTITION`` replaces that one partition
-    even when ``df`` is empty, and leaves every other partition untouched.
-    The table is registered as an external table for the statement only.
+    The new files take the place of the old ones when the job commits, so a
+    failed run leaves the partition as it was. Only a finished result without
+    rows clears it. Other partitions stay untouched.
     """
     ensure_table(spark, path, schema, partition)
+    observed = Observation(f"replace-{uuid.uuid4().hex[:8]}")
+    others = [F.col(f"`{f.name}`").cast(f.dataType) for f in schema.fields if f.name != partition]
+    rows = df.select(*others, F.lit(value).cast(schema[partition].dataType).alias(partition))
+    writer = rows.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").partitionBy(partition)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+    if not observed.get.get("rows", 0):
+        _clear_partition(spark, path, schema, partition, value)
+
+
+def _clear_partition(spark: SparkSession, path: str, schema: T.StructType, partition: str, value) -> None:
+    """Empties one partition; the table is registered for the statement only."""
     name = f"webperf_dest_{uuid.uuid4().hex[:12]}"
-    view = f"webperf_rows_{uuid.uuid4().hex[:12]}"
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    others = [f.name for f in schema.fields if f.name != partition]
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in schema.fields if f.name != partition)
     spark.sql(
         f"CREATE TABLE `{name}` ({columns}) USING parquet PARTITIONED BY (`{partition}`) LOCATION '{path}'"
     )
     try:
-        df.select(*others).createOrReplaceTempView(view)
-        select_list = ", ".join(f"`{c}`" for c in others)
         spark.sql(
             f"INSERT OVERWRITE `{name}` PARTITION (`{partition}` = {_sql_literal(value)}) "
-            f"SELECT {select_list} FROM `{view}`"
+            f"SELECT {nothing} WHERE false"
         )
     finally:
-        spark.catalog.dropTempView(view)
         spark.sql(f"DROP TABLE IF EXISTS `{name}`")
 
 

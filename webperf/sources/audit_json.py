@@ -173,17 +173,21 @@ def _resolve_refs(refs: Column, typed_audits: Column) -> Column:
 def parse_responses(responses: DataFrame) -> DataFrame:
     """One compact, typed row per landed response (see the module docstring)."""
     body = F.col("body")
-    trimmed = F.trim(body)
+    # A reply may repeat a key in parts that are never read.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # As the only element of an array a body is one complete value: text after it makes the array
+    # invalid or longer. White space around it is part of JSON.
+    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    is_object = F.regexp_like(F.substring(body, 1, 1000), F.lit(r"^[ \t\r\n]*\{"))
     stage = responses.select(
         "response_id", "url", "strategy", "fetched_at", "landed_at",
         body.isNull().alias("_body_null"),
-        (F.coalesce(trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))).alias("_braces"),
-        F.try_parse_json(body).alias("_v"),
+        F.when((F.size(elements) == 1) & is_object, F.get(elements, F.lit(0))).alias("_v"),
     )
     v = F.col("_v")
     stage = stage.select(
         "*",
-        (v.isNotNull() & F.col("_braces")).alias("parsed"),
+        v.isNotNull().alias("parsed"),
         _get(v, "$.lighthouseResult").alias("_lh_raw"),
         _get(v, "$.loadingExperience").alias("_le_raw"),
     )

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from webperf import schemas
 
+SCAN_PARTITIONS = "webperf.scanPartitions"
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -22,17 +24,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+    """The scan in as many partitions as the setting ``webperf.scanPartitions`` names, if it is set.
 
-    Per-row work on these tables (JSON parsing, bin flattening) is heavy, so
-    a table stored as a few large row groups would otherwise run on a few
-    cores. A large table already has many splits and is returned unchanged.
-    Filters and column pruning still reach the scan below the repartition.
+    Tables stored as one or two large row groups would otherwise be parsed on
+    as few cores. Leave it unset where tables have many files: it moves rows.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def field_histograms(spark: SparkSession, root: str) -> DataFrame:

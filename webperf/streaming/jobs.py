@@ -4,14 +4,14 @@ Sources are file streams of landed Parquet files; each job has its own
 checkpoint folder, so a restart resumes after the last committed batch and a
 replayed batch rewrites only its own output partition (see ``sinks``).
 No watermark is used: rows that land days late must still count, and the
-keyed state (days x names, hours x devices) grows slowly. On a cluster,
+keyed state (distinct times and names, hours x devices) is kept. On a cluster,
 set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider
 so that state lives on local disk rather than in executor memory.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,8 @@ from webperf.plans.audit_load import AuditTables
 from webperf.sources.audit_json import parse_responses
 from webperf.streaming.sinks import write_batch
 
+FILES_PER_BATCH = 100
+
 HOURLY_SCORES = T.StructType([
     T.StructField("strategy", T.StringType()),
     T.StructField("hour", T.TimestampType()),
@@ -34,49 +36,39 @@ HOURLY_SCORES = T.StructType([
 ])
 
 
-def stream_source(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A file stream over a folder of Parquet files, read with a declared schema.
+def stream_source(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A file stream over a folder of Parquet files or over one file, read with a declared schema.
 
-    ``path`` may also name one file; its folder is then watched for that file name.
+    A batch takes at most ``files_per_batch`` files; the others follow in the next ones.
     """
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if path.endswith(".parquet") and not _is_dir(path):
-        folder, name = path.rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
-
-
-def _is_dir(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return "://" in path or os.path.isdir(local)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    # As a pattern the path may name a file as well as a folder, in any file system.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def audit_stream(
-    responses: DataFrame, registry: DataFrame, out: AuditTables, checkpoint: str,
+    responses: DataFrame, registry: Callable[[], DataFrame], out: AuditTables, checkpoint: str,
     default_brand: str, trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep the metrics, suggestions and rejects tables growing as responses land.
 
     Each micro-batch is parsed once (persisted for its three outputs) and
-    written to its own ``batch_id`` partition of each table; a batch mostly
-    holds one day, so the day stays an ordinary column. Responses are paired
-    with the registry's requests (a stream-static join re-reading the
-    registry each batch) and are dated by each response's own UTC fetch day, so
+    written to its own ``batch_id`` partition of each day and table. Responses are
+    paired with the requests of the registry as ``registry`` reads it at each
+    batch, so pages registered later count from the next batch on, and are dated by each response's own UTC fetch day, so
     late landings carry their fetched date.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_responses(batch).persist()
         try:
-            pairs = A.attach_responses(device_requests(registry), parsed).where("usable")
+            pairs = A.attach_responses(device_requests(registry()), parsed).where("usable")
             day = F.col("run_date")
             metrics = A.metrics_rows(pairs.where(A.fcp_idle_whole(F.col("lab"))), day)
             suggestions = A.suggestion_rows(pairs, day, default_brand, extra=False)
-            write_batch(metrics, batch_id, out.metrics)
-            write_batch(suggestions, batch_id, out.suggestions)
-            write_batch(A.rejected_rows(parsed), batch_id, out.rejects)
+            write_batch(metrics, batch_id, out.metrics, "Data")
+            write_batch(suggestions, batch_id, out.suggestions, "data")
+            write_batch(A.rejected_rows(parsed), batch_id, out.rejects, "run_date")
         finally:
             parsed.unpersist()
 
