@@ -72,12 +72,11 @@ def _span(place) -> list:
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each anchor its fingerprint, that of its surroundings, its text, and its place."""
     for batch in batches:
-        packed = batch.column("packed").to_pylist()
+        items = texts(batch.column("text"))
         keys = batch.column("key").to_numpy()
-        for low, high in groups(packed, 25_000):
-            texts = [zstandard.decompress(p) for p in packed[low:high]]
-            data = np.frombuffer(b"".join(texts), np.uint8)
-            ends = np.cumsum([len(t) for t in texts])
+        for low, high in groups(items, 500_000):
+            data = np.frombuffer(b"".join(items[low:high]), np.uint8)
+            ends = np.cumsum([len(t) for t in items[low:high]])
             if len(data) < LENGTH:
                 continue
             prefix = prefix_hashes(data)
