@@ -44,8 +44,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     whole = sets.groupBy("key").agg(F.min("at").alias("first"), F.first("members").alias("members"))
     whole = whole.withColumns({"n": F.size("members"), "low": _parity(0), "high": _parity(6)}).checkpoint()
     starts = _starts(whole)
-    earliest = Window.partitionBy("word").orderBy("first")
-    led = starts.withColumn("lead", F.first(F.struct("key", "first", "n", "i", "low", "high")).over(earliest))
+    earliest = Window.partitionBy("word").orderBy("doc", "line")
+    led = starts.withColumn("lead", F.first(F.struct("key", "doc", "line", "n", "i", "low", "high")).over(earliest))
     near = led.where(_may_match(lambda c: F.col(c), lambda c: F.col("lead")[c])).select("key", F.col("lead.key").alias("other"))
     matched = _verified(near, whole)
     rest = _starts(whole.join(matched, "key", "left_anti")).alias("a")
@@ -102,7 +102,11 @@ def _parity(shift: int) -> Column:
 def _starts(whole: DataFrame) -> DataFrame:
     """One row for each of the rarest words of a set: as many as a matching set can't lack all of."""
     length = F.col("n") - F.ceil(F.col("n") * THRESHOLD).cast("int") + 1
-    return whole.select("key", "first", "n", "low", "high", F.posexplode(F.slice("members", 1, length)).alias("i", "word"))
+    starts = whole.select(
+        "key", F.col("first.doc_id").alias("doc"), F.col("first.line").alias("line"), "n", "low", "high", F.posexplode(F.slice("members", 1, length)).alias("i", "word")
+    )
+    # Joins would ask for this themselves, and then the rows would be dealt out once for each reader.
+    return starts.dropna()
 
 
 def _needed(n: Column, m: Column) -> Column:
@@ -115,7 +119,8 @@ def _may_match(a, b) -> Column:
     needed = _needed(a("n"), b("n"))
     ahead = F.least(a("i"), b("i")) + 1 + F.least(a("n") - a("i"), b("n") - b("i")) - 1
     differing = F.greatest(*[F.bit_count(a(c).bitwiseXOR(b(c))) for c in ("low", "high")])
-    return (b("first") < a("first")) & (ahead >= needed) & (F.least(a("n"), b("n")) >= needed) & (differing <= a("n") + b("n") - 2 * needed)
+    earlier = (b("doc") < a("doc")) | (b("doc") == a("doc")) & (b("line") < a("line"))
+    return earlier & (ahead >= needed) & (F.least(a("n"), b("n")) >= needed) & (differing <= a("n") + b("n") - 2 * needed)
 
 
 def _verified(pairs: DataFrame, whole: DataFrame) -> DataFrame:
