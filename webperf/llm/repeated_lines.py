@@ -7,7 +7,7 @@ beginnings of the ordered sets meet in the join; lengths, the shared word's
 positions and a parity bitmap of each set rule out most of what meets, and the
 full sets decide.
 
-Equal sets are one from the start. Most lines that vary a common one match the
+Equal lines are one from the start. Most lines that vary a common one match the
 earliest line with the same rare word; only lines without such a match meet
 all the others, so a group of many variants doesn't pair each with each.
 Everything is DataFrame functions.
@@ -18,8 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from webperf.session import ensure_checkpoint_dir
-
 THRESHOLD = 0.8
 LEAST_WORDS = 5
 # Rarity is counted for groups of words that share so many leading bits of their fingerprint.
@@ -37,22 +35,21 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     chance. Null and empty texts have no such line. Words are compared by
     fingerprints of 31 bits.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     lines = _lines(docs)
-    words = lines.select(F.explode("words").alias("word"))
-    sets = _sets(lines, _rarity(docs.sparkSession, words))
-    whole = sets.groupBy("key").agg(F.min("at").alias("first"), F.first("members").alias("members"))
-    whole = whole.withColumns({"n": F.size("members"), "low": _parity(0), "high": _parity(6)}).checkpoint()
+    # One aggregate without choice of columns, so that all its readers share what it deals out.
+    whole = _sets(lines, _rarity(lines)).groupBy("key").agg(F.min(F.struct("at", "members")).alias("earliest"))
+    whole = whole.select("key", F.col("earliest.at").alias("first"), F.col("earliest.members").alias("members"))
     starts = _starts(whole)
-    earliest = Window.partitionBy("word").orderBy("doc", "line")
-    led = starts.withColumn("lead", F.first(F.struct("key", "doc", "line", "n", "i", "low", "high")).over(earliest))
-    near = led.where(_may_match(lambda c: F.col(c), lambda c: F.col("lead")[c])).select("key", F.col("lead.key").alias("other"))
+    earliest = Window.partitionBy("word").orderBy("doc", "line", "key")
+    led = starts.withColumns({f"lead_{c}": F.first(c).over(earliest) for c in starts.columns if c != "word"})
+    near = led.where(_may_match(F.col, lambda c: F.col(f"lead_{c}"))).select("key", F.col("lead_key").alias("other"))
     matched = _verified(near, whole)
     rest = _starts(whole.join(matched, "key", "left_anti")).alias("a")
-    meets = rest.join(starts.alias("b"), F.expr("a.word = b.word") & _may_match(lambda c: F.col(f"a.{c}"), lambda c: F.col(f"b.{c}")))
+    mine, others = (lambda c: F.col(f"a.{c}")), (lambda c: F.col(f"b.{c}"))
+    meets = rest.join(starts.alias("b"), (mine("word") == others("word")) & _may_match(mine, others) & _may_begin(mine, others))
     matched = matched.unionByName(_verified(meets.select("a.key", F.col("b.key").alias("other")), whole))
     repeats = whole.select("key", "first").join(matched.withColumn("matched", F.lit(True)), "key", "left")
-    found = sets.select("key", "at").join(repeats, "key").where((F.col("at") > F.col("first")) | F.col("matched"))
+    found = lines.select("key", "at").join(repeats, "key").where((F.col("at") > F.col("first")) | F.col("matched"))
     return found.select("at.doc_id", "at.line")
 
 
@@ -66,14 +63,17 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    return lines.select(F.struct("doc_id", "line").alias("at"), F.split(F.btrim(F.lower("words"), F.lit(_EDGES)), _SEPARATORS).alias("words"))
+    """Every line with its place, the fingerprint of its text and its words; lines of the same text share a fingerprint."""
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    words = F.split(F.btrim(F.lower("text"), F.lit(_EDGES)), _SEPARATORS)
+    return lines.select(F.xxhash64("text").alias("key"), F.struct("doc_id", "line").alias("at"), words.alias("words"))
 
 
-def _rarity(spark, words: DataFrame) -> Column:
+def _rarity(lines: DataFrame) -> Column:
     """An array with the magnitude of the count of each group of words; its size is fixed."""
-    groups = spark.range(1 << RARITY_BITS).select(F.col("id").cast("int").alias("group"), F.lit(0).alias("n"))
-    counted = words.select(F.shiftrightunsigned(F.hash("word"), 32 - RARITY_BITS).alias("group"), F.lit(1).alias("n"))
+    group = F.shiftrightunsigned(F.hash("word"), 32 - RARITY_BITS).alias("group")
+    counted = lines.select(F.explode("words").alias("word")).groupBy(group).agg(F.count("*").alias("n"))
+    groups = lines.sparkSession.range(1 << RARITY_BITS).select(F.col("id").cast("int").alias("group"), F.lit(0).cast("long").alias("n"))
     counts = counted.unionByName(groups).groupBy("group").agg(F.sum("n").alias("n"))
     level = F.least(F.round(1.2 * F.log2(F.col("n") + 1)), F.lit(31)).cast("int").alias("level")
     return counts.agg(F.transform(F.sort_array(F.collect_list(F.struct("group", level))), lambda g: g["level"]).alias("levels")).scalar()
@@ -81,32 +81,30 @@ def _rarity(spark, words: DataFrame) -> Column:
 
 def _sets(lines: DataFrame, rarity: Column) -> DataFrame:
     """The ordered set of each line: rarity above fingerprint bits in one number, so that sorting orders by both."""
-    def member(word: Column) -> Column:
-        h = F.hash(word)
+    def member(h: Column) -> Column:
         level = F.get("rarity", F.shiftrightunsigned(h, 32 - RARITY_BITS))
-        return F.shiftleft(level, 26).bitwiseOR(h.bitwiseAND((1 << 26) - 1))
+        return F.coalesce(F.shiftleft(level, 26).bitwiseOR(h.bitwiseAND((1 << 26) - 1)), F.lit(0))
 
-    members = F.sort_array(F.array_distinct(F.transform("words", member)))
+    members = F.sort_array(F.array_distinct(F.transform(F.transform("words", lambda w: F.hash(w)), member)))
     # The optimizer puts the array back into the one expression that reads it, so no row carries it; a
     # generator of one row keeps it from working out the members again wherever they are read.
-    sets = lines.select("at", "words", rarity.alias("rarity")).select("at", members.alias("members"))
-    sets = sets.select("at", F.explode(F.array("members")).alias("members"))
-    return sets.where(F.size("members") >= LEAST_WORDS).select(F.xxhash64("members").alias("key"), "at", "members")
+    sets = lines.select("key", "at", "words", rarity.alias("rarity")).select("key", "at", members.alias("members"))
+    sets = sets.select("key", "at", F.explode(F.array("members")).alias("members"))
+    return sets.where(F.size("members") >= LEAST_WORDS)
 
 
-def _parity(shift: int) -> Column:
+def _parity() -> Column:
     """64 bits, each telling whether an odd number of members fall on it: sets that differ in d members differ in at most d bits."""
-    return F.aggregate("members", F.lit(0).cast("long"), lambda bits, m: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(m, shift).bitwiseAND(63))))
+    return F.aggregate("members", F.lit(0).cast("long"), lambda bits, m: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), m.bitwiseAND(63))))
 
 
 def _starts(whole: DataFrame) -> DataFrame:
     """One row for each of the rarest words of a set: as many as a matching set can't lack all of."""
     length = F.col("n") - F.ceil(F.col("n") * THRESHOLD).cast("int") + 1
-    starts = whole.select(
-        "key", F.col("first.doc_id").alias("doc"), F.col("first.line").alias("line"), "n", "low", "high", F.posexplode(F.slice("members", 1, length)).alias("i", "word")
-    )
-    # Joins would ask for this themselves, and then the rows would be dealt out once for each reader.
-    return starts.dropna()
+    # Joins would ask for values that aren't null themselves, and then the rows would be dealt out once for each reader.
+    n, bits = F.coalesce(F.size("members"), F.lit(0)), F.coalesce(_parity(), F.lit(0).cast("long"))
+    sized = whole.select("key", F.col("first.doc_id").alias("doc"), F.col("first.line").alias("line"), "members", n.alias("n"), bits.alias("bits"))
+    return sized.select("key", "doc", "line", "n", "bits", F.posexplode(F.slice("members", 1, length)).alias("i", "word")).dropna()
 
 
 def _needed(n: Column, m: Column) -> Column:
@@ -117,12 +115,17 @@ def _needed(n: Column, m: Column) -> Column:
 def _may_match(a, b) -> Column:
     """Whether set ``b`` comes first and lengths, positions of the shared word and bitmaps allow a match."""
     needed = _needed(a("n"), b("n"))
-    ahead = F.least(a("i"), b("i")) + 1 + F.least(a("n") - a("i"), b("n") - b("i")) - 1
-    differing = F.greatest(*[F.bit_count(a(c).bitwiseXOR(b(c))) for c in ("low", "high")])
+    ahead = F.least(a("i"), b("i")) + F.least(a("n") - a("i"), b("n") - b("i"))
+    differing = F.bit_count(a("bits").bitwiseXOR(b("bits")))
     earlier = (b("doc") < a("doc")) | (b("doc") == a("doc")) & (b("line") < a("line"))
     return earlier & (ahead >= needed) & (F.least(a("n"), b("n")) >= needed) & (differing <= a("n") + b("n") - 2 * needed)
 
 
+def _may_begin(a, b) -> Column:
+    """Whether the shared word can be the rarest one that two matching sets share: all the others follow it in both."""
+    return F.least(a("n") - a("i"), b("n") - b("i")) >= _needed(a("n"), b("n"))
+
+
 def _verified(pairs: DataFrame, whole: DataFrame) -> DataFrame:
     """The keys whose full set matches the other's."""
     members = whole.select("key", "members")
