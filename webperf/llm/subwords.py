@@ -275,7 +275,8 @@ def encode(docs: DataFrame, path: str, name: str = "token_ids", keep: list[str]
         out = []
         for low, high in groups(texts, GROUP_BYTES):
             encoded = _codec(shared).encode([t.decode() for t in texts[low:high]])
-            out += [[int(i) for chunk in chunks for i in chunk.split(" ")] for chunks in encoded]
+            # Arrays take a tenth of the room of lists of numbers, and a batch holds many long texts.
+            out += [np.fromstring(" ".join(chunks), np.int32, sep=" ") if chunks else [] for chunks in encoded]
         return [out]
 
     return with_text_columns(docs, compute, [StructField(name, ArrayType(IntegerType()))], keep)
