@@ -4,9 +4,10 @@ Two texts are linked when the Jaccard similarity of their sets of five
 consecutive words is at least 0.8. Equal sets are one text from the start.
 Each set is embedded as 64 min-wise sampled members. A run of the join walks a
 path: every node samples one of the 64 places, and sets that hold the same
-member there stay together. Buckets that are still large walk on. Small ones
-are compared by brute force. Runs are repeated until a pair at the threshold
-has been together at least once with the wanted recall.
+member there stay together. After a few steps each bucket is compared by brute
+force, a large one in blocks, so a pair has the same chances in a group of any
+size. Runs are repeated until a pair at the threshold has been together at
+least once with the wanted recall.
 
 The candidates found so are joined to components, and inside a component the
 full sets decide. Comparing stops between texts that are already connected, so
@@ -16,7 +17,6 @@ groups are cut into blocks, and every pair of blocks is its own piece of work.
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Callable, Iterator
 
@@ -36,8 +36,7 @@ RUN = 5
 THRESHOLD = 0.8
 RECALL = 0.9995
 PLACES = 64
-DEPTHS = (4, 7, 10)
-LARGE = 512
+DEPTH = 4
 BLOCK = 4096
 # Sketches of pairs at the threshold agree in fewer places with a chance below one in a thousand.
 SKETCH_THRESHOLD = 0.62
@@ -55,10 +54,10 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     are alone. Rows that share a doc_id count as one document.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    fields = [StructField("set_key", BinaryType()), StructField("sketch", BinaryType()), StructField("paths", ArrayType(LongType()))]
+    fields = [StructField("set_key", BinaryType()), StructField("sketch", BinaryType()), StructField("buckets", ArrayType(LongType()))]
     sketched = with_text_columns(docs.select("doc_id", "text"), sketch, fields, keep=["doc_id"]).checkpoint()
     sets = sketched.where("set_key is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("id"), F.count("*").alias("n_copies"), F.first("sketch").alias("sketch"), F.first("paths").alias("paths")
+        F.min("doc_id").alias("id"), F.count("*").alias("n_copies"), F.first("sketch").alias("sketch"), F.first("buckets").alias("buckets")
     ).checkpoint()
     candidates = components(_candidate_links(sets))
     sizes = candidates.groupBy("component").agg(F.count("*").alias("size"))
@@ -76,37 +75,34 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def runs_needed(depth: int = DEPTHS[0], threshold: float = THRESHOLD, recall: float = RECALL) -> int:
+def runs_needed(depth: int = DEPTH, threshold: float = THRESHOLD, recall: float = RECALL) -> int:
     """How many walks of ``depth`` steps bring a pair at the threshold together with the wanted probability."""
     return math.ceil(math.log(1 - recall) / math.log(1 - threshold**depth))
 
 
 def sketch(texts: list[bytes]) -> list[list]:
-    """For each text the key of its set, one byte for each sampled member, and the path of each run at each depth."""
-    keys, sketches, paths = [], [], []
+    """For each text the key of its set, one byte for each sampled member, and the bucket of each run."""
+    keys, sketches, buckets = [], [], []
     for low, high in groups(texts, 1_000_000):
         for shingles in _sets(texts[low:high]):
             if not len(shingles):
-                keys.append(None), sketches.append(None), paths.append(None)
+                keys.append(None), sketches.append(None), buckets.append(None)
                 continue
             with np.errstate(over="ignore"):
                 keys.append(np.array([shingles.sum(), np.bitwise_xor.reduce(mix(shingles))]).tobytes())
                 members = np.array([(shingles * f).min() for f in _factors])
             sketches.append((mix(members) >> np.uint64(56)).astype(np.uint8).tobytes())
-            paths.append(_walk(members))
-    return [keys, sketches, paths]
+            buckets.append(_walk(members))
+    return [keys, sketches, buckets]
 
 
 def _walk(members: np.ndarray) -> list[int]:
     with np.errstate(over="ignore"):
         node = mix(np.arange(1, runs_needed() + 1, dtype=np.uint64))
-        out = []
-        for step in range(1, DEPTHS[-1] + 1):
+        for _ in range(DEPTH):
             place = (node >> np.uint64(40)) % np.uint64(PLACES)
             node = mix(node * np.uint64(31) + members[place.astype(np.int64)])
-            if step in DEPTHS:
-                out.append(node.astype(np.int64))
-    return np.array(out).T.ravel().tolist()
+    return node.astype(np.int64).tolist()
 
 
 def _sets(texts: list[bytes]) -> Iterator[np.ndarray]:
@@ -122,17 +118,9 @@ def _sets(texts: list[bytes]) -> Iterator[np.ndarray]:
 
 def _candidate_links(sets: DataFrame) -> DataFrame:
     """Links between texts whose sketches agree, from all buckets of all runs."""
-    n = len(DEPTHS)
-    path = F.explode(F.transform(F.sequence(F.lit(0), F.lit(runs_needed() - 1)), lambda r: F.slice("paths", r * n + 1, n)))
-    rows, buckets = sets.select("id", path.alias("path")), []
-    for depth in range(n):
-        keyed = rows.select("id", "path", F.col("path")[depth].alias("bucket"))
-        sizes = keyed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-        keyed = keyed.join(sizes, "bucket")
-        small = F.lit(depth == n - 1) | (F.col("size") <= LARGE)
-        buckets.append(keyed.where(small).select("id", "bucket", "size"))
-        rows = keyed.where(~small).select("id", "path")
-    found = functools.reduce(DataFrame.unionByName, buckets)
+    keyed = sets.select("id", F.explode("buckets").alias("bucket"))
+    sizes = keyed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    found = keyed.join(sizes, "bucket")
     return _grouped_links(found.join(sets.select("id", "sketch"), "id"), "bucket", "sketch", _sketch_links)
 
 
