@@ -10,9 +10,10 @@ size. Runs are repeated until a pair at the threshold has been together at
 least once with the wanted recall.
 
 The candidates found so are joined to components, and inside a component the
-full sets decide. Comparing stops between texts that are already connected, so
-a group of n copies costs about n comparisons and gives n - 1 links. Larger
-groups are cut into blocks, and every pair of blocks is its own piece of work.
+full sets decide. Every pair counts as a link of both its texts, but only the
+links that connect something new are written out: n - 1 for a group of n texts.
+Larger groups are cut into blocks, and every pair of blocks is its own piece of
+work.
 """
 
 from __future__ import annotations
@@ -48,8 +49,8 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     """(doc_id, class_id, n_links, n_copies) for every row of ``docs``.
 
     ``class_id`` is the smallest doc_id of all texts connected by links,
-    ``n_links`` the number of links to different texts that hold the class
-    together at this text, ``n_copies`` the number of rows with the same set.
+    ``n_links`` the number of different texts of the class that this text is
+    linked to, ``n_copies`` the number of rows with the same set.
     A text of one to four words is one run. Null texts and texts without words
     are alone. Rows that share a doc_id count as one document.
     """
@@ -64,8 +65,8 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     packed = with_text_columns(docs.select(F.col("doc_id").alias("id"), "text"), _pack, [StructField("packed", BinaryType())], keep=["id"])
     texts = candidates.join(sizes, "component").join(packed, "id")
     links = _grouped_links(texts, "component", "packed", _text_links).checkpoint()
-    classes = components(links)
-    counts = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
+    classes = components(links.where("b is not null"))
+    counts = links.where("b is null").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n_links"))
     known = sets.select("set_key", "id", "n_copies").join(classes, "id", "left").join(counts, "id", "left")
     return sketched.select("doc_id", "set_key").join(known, "set_key", "left").select(
         "doc_id",
@@ -127,37 +128,49 @@ def _candidate_links(sets: DataFrame) -> DataFrame:
 def _grouped_links(rows: DataFrame, key: str, value: str, link: Callable) -> DataFrame:
     """Applies ``link`` to the values of each group of rows with equal ``key``.
 
-    ``size`` is the number of rows of the group; one over ``BLOCK`` rows is
-    cut into blocks and every pair of its blocks is a group of its own.
+    Returns links (a, b, null) and, where ``link`` counts them, numbers of
+    links (a, null, n). ``size`` is the number of rows of the group; one over
+    ``BLOCK`` rows is cut into blocks and every pair of its blocks is a group
+    of its own. ``link`` gets the values and the block of each; rows with the
+    same id and value count once.
     """
     n = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id"), n).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), n - 1), lambda j: F.xxhash64(F.least(own, j), F.greatest(own, j)))
-    keyed = rows.select("id", value, key, F.explode(pairs).alias("_pair")).select(F.xxhash64(key, "_pair").alias("_group"), "id", value)
+    keyed = rows.select("id", value, key, own.alias("_block"), F.explode(pairs).alias("_pair"))
+    keyed = keyed.select(F.xxhash64(key, "_pair").alias("_group"), "id", value, "_block")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, ids, values = None, [], []
+        group, ids, values, blocks = None, [], [], []
         for batch in batches:
-            a, b = [], []
-            for g, i, v in zip(*[c.to_pylist() for c in batch.columns]):
+            found = []
+            for g, i, v, own_block in zip(*[c.to_pylist() for c in batch.columns]):
                 if g != group:
-                    _extend(a, b, link, ids, values)
-                    group, ids, values = g, [], []
+                    _extend(found, link, ids, values, blocks)
+                    group, ids, values, blocks = g, [], [], []
+                elif i == ids[-1] and v == values[-1]:
+                    continue
                 ids.append(i)
                 values.append(v)
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-        a, b = [], []
-        _extend(a, b, link, ids, values)
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+                blocks.append(own_block)
+            yield _links_batch(found)
+        found = []
+        _extend(found, link, ids, values, blocks)
+        yield _links_batch(found)
 
-    return keyed.repartition("_group").sortWithinPartitions("_group", "id").mapInArrow(run, "a long, b long")
+    return keyed.repartition("_group").sortWithinPartitions("_group", "id", value).mapInArrow(run, "a long, b long, n long")
 
 
-def _extend(a: list[int], b: list[int], link: Callable, ids: list[int], values: list) -> None:
+def _links_batch(found: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*found) if found else ([], [], [])
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "n"])
+
+
+def _extend(found: list[tuple], link: Callable, ids: list[int], values: list, blocks: list[int]) -> None:
     if len(ids) > 1:
-        for i, j in link(values):
-            a.append(ids[i])
-            b.append(ids[j])
+        links, counts = link(values, blocks)
+        found += [(ids[i], ids[j], None) for i, j in links]
+        found += [(i, None, n) for i, n in zip(ids, counts) if n]
 
 
 def forest(n: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
@@ -177,9 +190,9 @@ def forest(n: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> list[tup
     return links
 
 
-def _sketch_links(sketches: list[bytes]) -> list[tuple[int, int]]:
+def _sketch_links(sketches: list[bytes], blocks: list[int]) -> tuple[list[tuple[int, int]], list[int]]:
     table = np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, PLACES)
-    return forest(len(table), lambda i, others: (table[others] == table[i]).mean(1) >= SKETCH_THRESHOLD)
+    return forest(len(table), lambda i, others: (table[others] == table[i]).mean(1) >= SKETCH_THRESHOLD), []
 
 
 def _pack(texts: list[bytes]) -> list[list]:
@@ -188,20 +201,50 @@ def _pack(texts: list[bytes]) -> list[list]:
     return [[compress(t) for t in texts]]
 
 
-def _text_links(packed: list[bytes]) -> list[tuple[int, int]]:
+def _text_links(packed: list[bytes], blocks: list[int]) -> tuple[list[tuple[int, int]], list[int]]:
+    """Links that connect what is connected by similarity, and how many texts each is similar to.
+
+    Texts of two blocks are only paired across them: each block is a group too.
+    """
     unpack = zstandard.ZstdDecompressor().decompress
     sets = [s for p in packed for s in _sets([unpack(p)])]
-    sizes = np.array([len(s) for s in sets])
-
-    def similar(i: int, others: np.ndarray) -> np.ndarray:
-        near = np.minimum(sizes[others], sizes[i]) >= THRESHOLD * np.maximum(sizes[others], sizes[i])
-        near &= np.minimum(sizes[others], sizes[i]) > 0
-        for at in np.flatnonzero(near).tolist():
-            other = sets[others[at]]
-            found = np.searchsorted(sets[i], other)
-            found[found == sizes[i]] = 0
-            shared = int((sets[i][found] == other).sum())
-            near[at] = shared >= THRESHOLD * (sizes[i] + len(other) - shared)
-        return near
-
-    return forest(len(sets), similar)
+    sizes, block = np.array([len(s) for s in sets]), np.array(blocks)
+    one = (block == block[0]).all()
+    part, links, counts = np.arange(len(sets)), [], np.zeros(len(sets), np.int64)
+    for i, shared in enumerate(_shared(sets)):
+        near = (shared >= THRESHOLD * (sizes[i] + sizes - shared)) & (shared > 0) & (one | (block != block[i]))
+        near[i] = False
+        counts[i] = near.sum()
+        for j in np.flatnonzero(near & (part != part[i])).tolist():
+            if part[j] != part[i]:
+                links.append((i, j))
+                part[part == part[j]] = part[i]
+    return links, counts.tolist()
+
+
+def _shared(sets: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each set how many members it shares with every set.
+
+    Sets are told by where they differ from the members that most of them
+    hold, so near copies cost what they differ in and not their length.
+    """
+    n, sizes = len(sets), np.array([len(s) for s in sets])
+    members, held = np.unique(np.concatenate(sets), return_counts=True)
+    usual = 2 * held > n
+    often = np.flatnonzero(usual)
+    # A member that one set alone differs in is shared with no other one.
+    telling = np.where(usual, n - held, held) > 1
+    apart, differing = np.zeros(n, np.int64), []
+    for i, own in enumerate(sets):
+        at = np.searchsorted(members, own)
+        differs = np.concatenate([at[~usual[at]], np.setdiff1d(often, at, assume_unique=True)])
+        apart[i] = len(differs)
+        differing.append(differs[telling[differs]])
+    owner = np.repeat(np.arange(n), [len(d) for d in differing])
+    every = np.concatenate(differing)
+    holders = owner[np.argsort(every, kind="stable")]
+    ends = np.cumsum(np.bincount(every, minlength=len(members)))
+    for i, own in enumerate(differing):
+        spans = [holders[a:b] for a, b in zip(np.where(own > 0, ends[own - 1], 0).tolist(), ends[own].tolist())]
+        both = np.bincount(np.concatenate(spans), minlength=n) if spans else np.zeros(n, np.int64)
+        yield (sizes[i] + sizes - (apart[i] + apart - 2 * both)) // 2
