@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 THRESHOLD = 0.8
-LEAST_WORDS = 5
+# Sets of fewer words match only equal ones, and one fingerprint a word would take some others for equal.
+FEW_WORDS = 4
 # Rarity is counted for groups of words that share so many leading bits of their fingerprint.
 RARITY_BITS = 18
 _EDGES = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
@@ -31,9 +32,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Earlier is a smaller doc_id, then a smaller line number. A line is judged
     against all earlier ones, those that repeat something themselves included.
-    Lines of fewer than five different words never match: they recur by
-    chance. Null and empty texts have no such line. Words are compared by
-    fingerprints of 31 bits.
+    Lines without any word never match. Words are compared by fingerprints of
+    31 bits, in lines of one to three different words by two of them.
     """
     lines = _lines(docs)
     # One aggregate without choice of columns, so that all its readers share what it deals out.
@@ -63,8 +63,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line with its place, the fingerprint of its text and its words; lines of the same text share a fingerprint."""
+    """Every line that has a word with its place, the fingerprint of its text and its words; lines of the same text share a fingerprint."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    lines = lines.where(F.btrim("text", F.lit(_EDGES)) != "")
     words = F.split(F.btrim(F.lower("text"), F.lit(_EDGES)), _SEPARATORS)
     return lines.select(F.xxhash64("text").alias("key"), F.struct("doc_id", "line").alias("at"), words.alias("words"))
 
@@ -85,12 +86,20 @@ def _sets(lines: DataFrame, rarity: Column) -> DataFrame:
         level = F.get("rarity", F.shiftrightunsigned(h, 32 - RARITY_BITS))
         return F.coalesce(F.shiftleft(level, 26).bitwiseOR(h.bitwiseAND((1 << 26) - 1)), F.lit(0))
 
-    members = F.sort_array(F.array_distinct(F.transform(F.transform("words", lambda w: F.hash(w)), member)))
+    def second(word: Column, m: Column) -> Column:
+        return F.shiftleft(F.shiftrightunsigned(m, 26), 26).bitwiseOR(F.hash(word, F.lit(1)).bitwiseAND((1 << 26) - 1))
+
+    def distinct(every: Column) -> Column:
+        own = F.array_distinct(every)
+        return F.when(F.size(own) < FEW_WORDS, F.array_distinct(F.concat(own, F.zip_with("words", every, second)))).otherwise(own)
+
+    # An array of one element, so that the members are worked out once for all that reads them.
+    every = F.array(F.transform(F.transform("words", lambda w: F.hash(w)), member))
+    members = F.sort_array(F.get(F.transform(every, distinct), F.lit(0)))
     # The optimizer puts the array back into the one expression that reads it, so no row carries it; a
     # generator of one row keeps it from working out the members again wherever they are read.
     sets = lines.select("key", "at", "words", rarity.alias("rarity")).select("key", "at", members.alias("members"))
-    sets = sets.select("key", "at", F.explode(F.array("members")).alias("members"))
-    return sets.where(F.size("members") >= LEAST_WORDS)
+    return sets.select("key", "at", F.explode(F.array("members")).alias("members"))
 
 
 def _parity() -> Column:
