@@ -15,6 +15,8 @@ Everything is DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,19 +91,27 @@ def _sets(lines: DataFrame, rarity: Column) -> DataFrame:
     def second(word: Column, m: Column) -> Column:
         return F.shiftleft(F.shiftrightunsigned(m, 26), 26).bitwiseOR(F.hash(word, F.lit(1)).bitwiseAND((1 << 26) - 1))
 
-    def distinct(every: Column) -> Column:
-        own = F.array_distinct(every)
-        return F.when(F.size(own) < FEW_WORDS, F.array_distinct(F.concat(own, F.zip_with("words", every, second)))).otherwise(own)
+    def distinct(words: Column, every: Column) -> Column:
+        return _bound(F.array_distinct(every), lambda own: F.when(
+            F.size(own) < FEW_WORDS, F.array_distinct(F.concat(own, F.zip_with(words, every, second)))
+        ).otherwise(own))
+
+    def of_words(words: Column) -> Column:
+        return _bound(F.transform(F.transform(words, lambda w: F.hash(w)), member), lambda every: distinct(words, every))
 
-    # An array of one element, so that the members are worked out once for all that reads them.
-    every = F.array(F.transform(F.transform("words", lambda w: F.hash(w)), member))
-    members = F.sort_array(F.get(F.transform(every, distinct), F.lit(0)))
+    # Words are named once: otherwise the optimizer would let each row carry the array of rarities.
+    members = F.sort_array(_bound(F.col("words"), of_words))
     # The optimizer puts the array back into the one expression that reads it, so no row carries it; a
     # generator of one row keeps it from working out the members again wherever they are read.
     sets = lines.select("key", "at", "words", rarity.alias("rarity")).select("key", "at", members.alias("members"))
     return sets.select("key", "at", F.explode(F.array("members")).alias("members"))
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _parity() -> Column:
     """64 bits, each telling whether an odd number of members fall on it: sets that differ in d members differ in at most d bits."""
     return F.aggregate("members", F.lit(0).cast("long"), lambda bits, m: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), m.bitwiseAND(63))))
