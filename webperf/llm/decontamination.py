@@ -4,14 +4,16 @@ Every run of ten consecutive words of a benchmark item is a window; an item
 with fewer words is one window. The fingerprints of all windows form a hash
 set that each task holds while it scans its texts once; a hit is confirmed on
 the words themselves. The set is built from slices of the benchmark of a
-bounded size: a larger benchmark only makes more slices, which follow one
-another in the same pass without a shuffle.
+bounded size: a larger benchmark only makes more slices. They are built and
+applied one at a time, and the hits are written in between, so neither the
+driver nor a task holds more than one.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +23,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, Stru
 
 from webperf.llm.batches import groups, with_text_columns
 from webperf.llm.words import WORD_BYTES, window_hashes, word_hashes
+from webperf.session import ensure_checkpoint_dir
 
 WINDOW = 10
 SLICE_BYTES = 32_000_000
@@ -35,13 +38,14 @@ class Windows(NamedTuple):
     items: dict[bytes, list[str]]
 
 
-def benchmark_slices(benchmark: DataFrame, slice_bytes: int = SLICE_BYTES) -> list[Windows]:
+def benchmark_slices(benchmark: DataFrame, slice_bytes: int = SLICE_BYTES) -> Iterator[Windows]:
     """The windows of all items, in slices of about ``slice_bytes`` of text each. Null texts have none."""
     rows = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("string").alias("item_id"), "text")
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = total // slice_bytes + 1
     part = F.pmod(F.xxhash64("text"), F.lit(n))
-    return [windows([tuple(r) for r in rows.where(part == i).collect()]) for i in range(n)]
+    for i in range(n):
+        yield windows([tuple(r) for r in rows.where(part == i).collect()])
 
 
 def windows(items: list[tuple[str | None, str]], size: int = WINDOW) -> Windows:
@@ -58,7 +62,7 @@ def windows(items: list[tuple[str | None, str]], size: int = WINDOW) -> Windows:
     return Windows(hashes, {w: sorted(i for i in s if i is not None) for w, s in found.items()})
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None = None, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """``docs`` with ``n_words``, ``hit_words`` (positions of words inside benchmark windows) and ``hit_items``.
 
     Whole texts are scanned. Null and empty texts have no words; an empty
@@ -70,25 +74,29 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None
         StructField("hit_words", ArrayType(IntegerType())),
         StructField("hit_items", ArrayType(StringType())),
     ]
-    for number, part in enumerate(benchmark_slices(benchmark)):
-        shared = docs.sparkSession.sparkContext.broadcast(part)
-        if number:
-            out = out.withColumnsRenamed({"hit_words": "_earlier_words", "hit_items": "_earlier_items"})
+    shared = None
+    for part in benchmark_slices(benchmark, slice_bytes):
+        if shared:
+            ensure_checkpoint_dir(docs.sparkSession)
+            out = out.checkpoint().withColumnsRenamed({"hit_words": "_earlier_words", "hit_items": "_earlier_items"})
+            shared.destroy()
+        before, shared = shared, docs.sparkSession.sparkContext.broadcast(part)
+        del part
         out = with_text_columns(out, lambda texts, s=shared: _scan(texts, s.value), fields)
-        if number:
-            for now, before in (("hit_words", "_earlier_words"), ("hit_items", "_earlier_items")):
-                out = out.withColumn(now, F.array_distinct(F.concat(now, before))).drop(before)
+        if before:
+            for now, earlier in (("hit_words", "_earlier_words"), ("hit_items", "_earlier_items")):
+                out = out.withColumn(now, F.array_sort(F.array_distinct(F.concat(now, earlier)))).drop(earlier)
     return out
 
 
-def remove_passages(docs: DataFrame, benchmark: DataFrame, max_share: float = 0.5) -> DataFrame:
+def remove_passages(docs: DataFrame, benchmark: DataFrame, max_share: float = 0.5, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """``docs`` without benchmark passages, with the same columns.
 
     The words of a hit and what stands between them are cut out of the text.
     A document of which more than ``max_share`` of the words are hit is
     removed whole. Other documents, null texts included, stay as they are.
     """
-    found = find_passages(docs, benchmark).where(F.size("hit_words") <= F.col("n_words") * max_share)
+    found = find_passages(docs, benchmark, slice_bytes=slice_bytes).where(F.size("hit_words") <= F.col("n_words") * max_share)
     cut = with_text_columns(found, _cut, [StructField("_cut_text", StringType())], using=["hit_words"])
     return cut.select(*[F.coalesce("_cut_text", "text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns])
 
