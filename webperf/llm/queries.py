@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webperf.llm import decontamination, language_model, licenses, neighbours, quality, repeated_lines, repeated_passages, similar_texts, subwords, toxicity
+from webperf.llm import decontamination, language_model, licenses, neighbours, packing, quality, repeated_lines, repeated_passages, similar_texts, subwords, toxicity
 
 FOLDS = 5
 SAMPLE_PER_CLASS = 3000
@@ -27,6 +27,11 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def ranks_path() -> str:
+    """The vocabulary file for packing, in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def quality_model(spark: SparkSession, docs: DataFrame, root: str) -> quality.QualityModel:
     """A quality model fitted on labels outside fold 0."""
     labels = read(spark, root, "labels").where(quality.fold("doc_id", FOLDS) != 0)
@@ -105,3 +110,9 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     held_out = quality.fold("doc_id", 7) == 2
     scored = language_model.score_texts(read(spark, root, "documents"), ~held_out, tokenizer_path())
     return scored.select("doc_id", held_out.alias("held_out"), *[c for c in scored.columns if c != "doc_id"])
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document stands in the training sequences, with a checksum of its token ids."""
+    pieces = packing.pack(read(spark, root, "documents"), ranks_path())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
