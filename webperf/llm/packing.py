@@ -29,7 +29,7 @@ from webperf.llm.batches import with_text_columns
 from webperf.session import work_dir
 
 LENGTH = 2048
-SHARD_TOKENS = 1_000_000
+SHARD_TOKENS = 500_000
 K1, B = 1.2, 0.75
 # How a text is cut before its pieces are encoded; belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -54,12 +54,10 @@ def pack(docs: DataFrame, ranks: str, end_id: int = 1, length: int = LENGTH, sha
     counts, total, mean = _statistics(encoded)
     # At most one entry for each token of the vocabulary.
     idf = spark.sparkContext.broadcast(np.log1p((total - counts + 0.5) / (counts + 0.5)).astype(np.float32) * (counts > 0))
-    telling = spark.sparkContext.broadcast(np.where(counts > 1, idf.value, 0).astype(np.float32))
-    tasks = int(total * mean // (4 * shard_tokens)) + 1
-    keyed = _with_key(encoded, telling)
+    tasks = int(total * mean // (8 * shard_tokens)) + 1
     # The last two tell copies of a document apart, so that a large group of them is split too.
-    order = ["key", "doc_id", F.xxhash64("ids")]
-    dealt = keyed.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    order = ["key", "doc_id", "mark"]
+    dealt = encoded.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {doc_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -88,16 +86,25 @@ def encoding(ranks: str):
 
 
 def _encoded(docs: DataFrame, ranks: str, end_id: int) -> DataFrame:
-    """(doc_id, n, ids, wide): ids take two bytes each where the vocabulary allows, else four (``wide``)."""
+    """(doc_id, n, key, ids, mark, wide): ids take two bytes each where the vocabulary allows, else four (``wide``)."""
 
     def compute(texts: list[bytes]) -> list[list]:
         tokenizer = encoding(ranks)
         kind = "<u4" if tokenizer.n_vocab > 1 << 16 else "<u2"
         ids = [np.append(tokenizer.encode_to_numpy(t.decode(), allowed_special="all"), end_id).astype(kind) for t in texts]
-        return [[len(i) for i in ids], [i.tobytes() for i in ids]]
+        return [[len(i) for i in ids], [_key(i) for i in ids], [i.tobytes() for i in ids]]
 
-    fields = [StructField("n", LongType()), StructField("ids", BinaryType())]
-    return with_text_columns(docs, compute, fields, keep=["doc_id"]).withColumn("wide", F.octet_length("ids") > 2 * F.col("n"))
+    fields = [StructField("n", LongType()), StructField("key", LongType()), StructField("ids", BinaryType())]
+    return with_text_columns(docs, compute, fields, keep=["doc_id"]).select(
+        "*", F.xxhash64("ids").alias("mark"), (F.octet_length("ids") > 2 * F.col("n")).alias("wide")
+    )
+
+
+def _key(ids: np.ndarray) -> int:
+    """The two most telling tokens of a document. A vocabulary lists common tokens first, so its order stands for their rarity."""
+    tokens, times = np.unique(ids, return_counts=True)
+    best = np.argsort(-np.log1p(tokens) * times / (times + K1), kind="stable")
+    return int(tokens[best[0]]) << 32 | int(tokens[best[:2][-1]])
 
 
 def _statistics(encoded: DataFrame) -> tuple[np.ndarray, int, float]:
@@ -122,23 +129,6 @@ def _statistics(encoded: DataFrame) -> tuple[np.ndarray, int, float]:
     return counts, total, mean or 1.0
 
 
-def _with_key(encoded: DataFrame, telling) -> DataFrame:
-    """Adds ``key``: the two tokens that tell most about a document among those that others hold too."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = []
-            for ids, wide in zip(batch.column("ids"), batch.column("wide").to_pylist()):
-                tokens, times = np.unique(np.frombuffer(ids.as_buffer(), "<u4" if wide else "<u2"), return_counts=True)
-                weight = telling.value[tokens] * (times / (times + K1))
-                best = np.argsort(-weight, kind="stable")[:2]
-                keys.append(int(tokens[best[0]]) << 32 | int(tokens[best[-1]]))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.int64())], [*batch.schema.names, "key"])
-
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(run, f"{schema}, key long")
-
-
 def _shards(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[list[tuple]]:
     """The rows in groups of about ``tokens`` tokens; a longer document stands alone."""
     shard, size = [], 0
@@ -230,25 +220,41 @@ class _Packer:
 
 
 class _Index:
-    """BM25 weights of a shard's documents, listed by token."""
+    """BM25 weights of a shard's documents, listed by token.
+
+    Tokens that every eighth document holds have a row over all documents
+    instead of a list, which is at most eight times as long.
+    """
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean: float) -> None:
         self.tokens, weights = [], []
         for ids in docs:
             tokens, times = np.unique(ids, return_counts=True)
             self.tokens.append(tokens)
-            weights.append(idf[tokens] * (times * (K1 + 1) / (times + K1 * (1 - B + B * len(ids) / mean))))
-        token = np.concatenate(self.tokens)
-        order = np.argsort(token, kind="stable")
-        self.docs = np.repeat(np.arange(len(docs)), [len(t) for t in self.tokens])[order]
-        self.weights = np.concatenate(weights)[order]
-        self.first = np.concatenate([[0], np.cumsum(np.bincount(token, minlength=len(idf)))])
+            weights.append(idf[tokens] * (times * (K1 + 1) / (times + K1 * (1 - B + B * len(ids) / mean))).astype(np.float32))
+        token, weight = np.concatenate(self.tokens), np.concatenate(weights)
+        doc = np.repeat(np.arange(len(docs)), [len(t) for t in self.tokens])
+        held = np.bincount(token, minlength=len(idf))
+        common = np.flatnonzero((8 * held >= len(docs)) & (held > 0))
+        self.row = np.full(len(idf), -1)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), len(docs)), np.float32)
+        row = self.row[token]
+        self.rows[row[row >= 0], doc[row >= 0]] = weight[row >= 0]
+        listed = np.flatnonzero(row < 0)
+        listed = listed[np.argsort(token[listed], kind="stable")]
+        self.docs, self.weights = doc[listed], weight[listed]
+        held[common] = 0
+        self.first = np.concatenate([[0], np.cumsum(held)])
 
     def neighbours(self, doc: int, free: np.ndarray) -> list[int]:
         """The documents still free, those nearest to ``doc`` first; ties by their order."""
         tokens = self.tokens[doc]
-        start, size = self.first[tokens], self.first[tokens + 1] - self.first[tokens]
-        listed = np.arange(size.sum()) + np.repeat(start - np.concatenate([[0], np.cumsum(size)[:-1]]), size)
-        score = np.bincount(self.docs[listed], self.weights[listed], len(free))
+        row = self.row[tokens]
+        tokens = tokens[row < 0]
+        start = self.first[tokens]
+        size = self.first[tokens + 1] - start
+        listed = np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
+        score = np.bincount(self.docs[listed], self.weights[listed], len(free)) + self.rows[row[row >= 0]].sum(0)
         left = np.flatnonzero(free)
         return left[np.argsort(-score[left], kind="stable")].tolist()
