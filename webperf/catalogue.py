@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from webperf import schemas
 from webperf.operators import audit_reports as AR
 from webperf.operators import audits as A
+from webperf.operators import combined_reports as CR
 from webperf.operators import field_reports as FR
 from webperf.operators import occurrences as O
+from webperf.operators import opportunities as OP
 from webperf.operators import countries as C
 from webperf.operators import histograms as H
 from webperf.operators import registry as R
@@ -45,6 +47,7 @@ OCCURRENCES_AS_OF = dt.datetime(2023, 6, 16, 2, 0, tzinfo=dt.timezone.utc)
 TOP_K = 10
 TOP_MONTH = "202306"         # month of the opportunity ranking
 DROP_MIN = 0.1               # score drop that counts as a regression
+BENCHMARK_COUNTRY = "all"    # real-user side of the brand comparison
 RANK_COUNTRY, RANK_METRIC = "all", "lcp"
 
 
@@ -119,10 +122,13 @@ def rate_bins(spark: SparkSession, root: str) -> DataFrame:
     return H.rate_bins(bins, S.metric_thresholds(spark, root))
 
 
-def order_bins(spark: SparkSession, root: str) -> DataFrame:
-    rated = FL.rated_histograms(field_inputs(spark, root), MONTH, LIST_ID)
-    origin = FL.busiest_origin(rated)
-    return FL.order_bins(rated, origin)
+def order_bins(spark: SparkSession, root: str, origin: str | None = None) -> DataFrame:
+    """The chart of one origin; without one, of the registered home page with the most histograms."""
+    inputs = field_inputs(spark, root)
+    if origin is None:
+        selected = FL.histogram_month_scan(inputs.histograms, inputs.country_lists, MONTH, LIST_ID)
+        origin = FL.busiest_origin(FL.origin_semi_join(selected, inputs.registry))
+    return FL.order_bins(FL.rated_histograms(inputs, MONTH, LIST_ID), origin)
 
 
 def month_available(spark: SparkSession, root: str) -> DataFrame:
@@ -179,6 +185,18 @@ def order_opportunities(spark: SparkSession, root: str) -> DataFrame:
     return A.order_opportunities(parsed_responses(spark, root))
 
 
+def zero_value_bias(spark: SparkSession, root: str) -> DataFrame:
+    return AR.zero_value_bias(parsed_responses(spark, root))
+
+
+def opportunity_episodes(spark: SparkSession, root: str) -> DataFrame:
+    return OP.opportunity_episodes(parsed_responses(spark, root))
+
+
+def wasteful_hosts(spark: SparkSession, root: str) -> DataFrame:
+    return OP.wasteful_hosts(parse_responses(S.audit_responses(spark, root), items=True))
+
+
 def _responses_of_day(spark: SparkSession, root: str) -> DataFrame:
     """The landed responses of the audit day, chosen at the scan."""
     return AL.fetched_between(S.audit_responses(spark, root), AUDIT_DAY, AUDIT_DAY + dt.timedelta(days=1))
@@ -304,8 +322,8 @@ def lab_score_model(spark: SparkSession, root: str) -> DataFrame:
 
 # --- field reports --------------------------------------------------------
 
-def _shares(spark: SparkSession, root: str) -> DataFrame:
-    return FR.origin_rating_shares(S.field_histograms(spark, root), S.metric_thresholds(spark, root))
+def _shares(spark: SparkSession, root: str, metrics: list[str] | None = None) -> DataFrame:
+    return FR.origin_rating_shares(S.field_histograms(spark, root), S.metric_thresholds(spark, root), metrics)
 
 
 def origin_rating_shares(spark: SparkSession, root: str) -> DataFrame:
@@ -325,7 +343,7 @@ def connection_rating_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_origins_by_good_share(spark: SparkSession, root: str) -> DataFrame:
-    return FR.top_origins_by_good_share(_shares(spark, root), RANK_COUNTRY, MONTH, RANK_METRIC, TOP_K)
+    return FR.top_origins_by_good_share(_shares(spark, root, [RANK_METRIC]), RANK_COUNTRY, MONTH, RANK_METRIC, TOP_K)
 
 
 def histogram_p75_bin(spark: SparkSession, root: str) -> DataFrame:
@@ -333,7 +351,7 @@ def histogram_p75_bin(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vitals_assessment(spark: SparkSession, root: str) -> DataFrame:
-    return FR.vitals_assessment(FR.histogram_p75_bin(S.field_histograms(spark, root)), S.metric_thresholds(spark, root))
+    return FR.vitals_assessment(FR.histogram_p75_bin(S.field_histograms(spark, root), FR.VITALS), S.metric_thresholds(spark, root))
 
 
 def origin_month_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -362,7 +380,7 @@ def origin_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def field_vs_lab_by_origin(spark: SparkSession, root: str) -> DataFrame:
-    field = _shares(spark, root).where((F.col("country") == "all") & (F.col("metric") == "lcp")).select(
+    field = _shares(spark, root, ["lcp"]).where(F.col("country") == "all").select(
         "origin", "year_month", F.col("good_share").alias("field_good_share")
     )
     lab = AR.lab_lcp_by_origin_month(parsed_responses(spark, root))
@@ -371,6 +389,18 @@ def field_vs_lab_by_origin(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# --- lab audits beside field data -----------------------------------------
+
+def brand_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    hist = S.field_histograms(spark, root).where(F.col("country") == BENCHMARK_COUNTRY)
+    shares = FR.origin_rating_shares(hist, S.metric_thresholds(spark, root), FR.VITALS)
+    return CR.brand_benchmark(parsed_responses(spark, root), S.site_registry(spark, root), shares)
+
+
+def origin_month_report(spark: SparkSession, root: str) -> DataFrame:
+    return CR.origin_month_report(S.field_histograms(spark, root), S.metric_thresholds(spark, root), parsed_responses(spark, root))
+
+
 # --- occurrences ----------------------------------------------------------
 
 def daily_occurrences(spark: SparkSession, root: str) -> DataFrame:

@@ -64,9 +64,14 @@ def url_origin(url: Column) -> Column:
     return F.substring_index(url, "/", 3)
 
 
-def falsy_to_null(value: Column) -> Column:
-    """Zero becomes NULL, so a measured 0 is stored as missing."""
-    return F.when(value != 0, value)
+def url_host(url: Column) -> Column:
+    """Text after the first ``://`` up to the next ``/``, ``?`` or ``#``; empty without ``://``."""
+    return F.regexp_extract(url, "://([^/?#]*)", 1)
+
+
+def falsy_to_null(value: Column, keep_zeros: bool = False) -> Column:
+    """Zero becomes NULL, so a measured 0 is stored as missing; with ``keep_zeros`` it stays."""
+    return value if keep_zeros else F.when(value != 0, value)
 
 
 def empty_to_null(text: Column) -> Column:

@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webperf.functions.columns import falsy_to_null, url_origin, utc_date, year_month_of
-from webperf.operators.audits import _is_opportunity
+from webperf.operators.audits import with_opportunities
+from webperf.schemas import LAB_AUDITS, LOADING_METRICS
+from webperf.session import ensure_checkpoint_dir
 
 # Lab timings used by the score model: audit ids, in term order.
 MODEL_AUDITS = [
@@ -107,21 +109,20 @@ def opportunity_frequency(parsed: DataFrame) -> DataFrame:
     """How often each opportunity is flagged for a page and device, and its mean saving.
 
     Repeated references of one audit within a response count once, with the
-    value of the first; that de-duplication happens inside the row.
+    value of the first. Each response adds an entry without an audit, so one
+    pass counts the responses too.
     """
-    usable = _usable(parsed)
-    responses = usable.groupBy("url", "strategy").agg(F.count(F.lit(1)).alias("responses"))
-    opps = F.filter("resolved", _is_opportunity)
-    first_only = F.filter(
-        opps,
-        lambda x, i: ~F.exists(F.slice(opps, 1, i), lambda y: y.getField("ref_id") == x.getField("ref_id")),
-    )
-    flagged = (
-        usable.select("url", "strategy", F.inline(first_only))
-        .groupBy("url", "strategy", F.col("ref_id").alias("audit_id"))
+    entry = "array<struct<audit_id:string, value:double>>"
+    found = F.transform("opportunities", lambda r: F.struct(r.getField("ref_id").alias("audit_id"), r.getField("value").alias("value")))
+    response = F.array(F.struct(F.lit(None), F.lit(None))).cast(entry)
+    counted = (
+        with_opportunities(parsed)
+        .select("url", "strategy", F.inline(F.concat(response, found.cast(entry))))
+        .groupBy("url", "strategy", "audit_id")
         .agg(F.count(F.lit(1)).alias("flagged"), F.avg("value").alias("mean_value"))
     )
-    return flagged.join(responses, ["url", "strategy"]).select(
+    responses = F.max(F.when(F.col("audit_id").isNull(), F.col("flagged"))).over(Window.partitionBy("url", "strategy"))
+    return counted.withColumn("responses", responses).where(F.col("audit_id").isNotNull()).select(
         "url", "strategy", "audit_id", "responses", "flagged",
         (F.col("flagged") / F.col("responses")).alias("share"), "mean_value",
     )
@@ -141,6 +142,30 @@ def lab_lcp_category(lcp: Column) -> Column:
     return F.when(lcp < 2500, "FAST").when(lcp < 4000, "AVERAGE").otherwise("SLOW")
 
 
+def zero_value_bias(parsed: DataFrame) -> DataFrame:
+    """How far the mean of each measured value shifts, per month and device, when zeros are left out.
+
+    Covers the lab timings and the real-user percentiles, as they were sent.
+    """
+    lab, loading = F.col("lab"), F.col("loading")
+    values = [(name, lab.getField(name)) for name in [*[c for c, _ in LAB_AUDITS], "max_potential_fid"]]
+    values += [(f"Loading_{stem}", loading.getField(f"{stem}_percentile")) for stem, _ in LOADING_METRICS]
+    entries = F.array(*[F.struct(F.lit(name).alias("metric"), value.alias("value")) for name, value in values])
+    value = F.col("value")
+    return (
+        _usable(parsed)
+        .select(year_month_of(F.col("run_date")).alias("year_month"), "strategy", F.inline(entries))
+        .where(value.isNotNull())
+        .groupBy("year_month", "strategy", "metric")
+        .agg(
+            F.count(F.lit(1)).alias("present"),
+            F.count(F.when(value == 0, True)).alias("zeros"),
+            F.avg(value).alias("mean_with_zeros"),
+            F.avg(falsy_to_null(value)).alias("mean_without_zeros"),
+        )
+    )
+
+
 def lab_field_agreement(parsed: DataFrame) -> DataFrame:
     """Cross-tabulation of lab LCP category against the real-user LCP category."""
     lcp = falsy_to_null(F.col("lab").getField("Lab_LCP"))
@@ -239,10 +264,14 @@ def approx_distinct_final_urls(parsed: DataFrame, rsd: float = 0.01) -> DataFram
 
 
 def score_anomalies(parsed: DataFrame, min_responses: int = 10, z_min: float = 3.0) -> DataFrame:
-    """Audits whose score is at least ``z_min`` sample deviations from their page's mean."""
+    """Audits whose score is at least ``z_min`` sample deviations from their page's mean.
+
+    The scores are stored once, since they are read for the means and again to be compared.
+    """
+    ensure_checkpoint_dir(parsed.sparkSession)
     scored = _usable(parsed).where(_score().isNotNull()).select(
         "response_id", "url", "strategy", _score().alias("score")
-    )
+    ).checkpoint()
     stats = scored.groupBy("url", "strategy").agg(
         F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"), F.stddev_samp("score").alias("sd")
     ).where((F.col("n") >= min_responses) & (F.col("sd") > 0))

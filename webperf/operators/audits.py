@@ -44,49 +44,49 @@ def rejected_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _lab_columns(lab: Column, raw_idle: bool = False) -> list[Column]:
+def _lab_columns(lab: Column, raw_idle: bool = False, keep_zeros: bool = False) -> list[Column]:
     columns = []
     for column, _ in schemas.LAB_AUDITS:
         value = lab.getField(column)
         if column == "Lab_FCPUIdle" and not raw_idle:
             whole = F.when(value == F.floor(value), value)
-            columns.append(falsy_to_null(whole).cast("long").alias(column))
+            columns.append(falsy_to_null(whole, keep_zeros).cast("long").alias(column))
         else:
-            columns.append(falsy_to_null(value).alias(column))
+            columns.append(falsy_to_null(value, keep_zeros).alias(column))
     return columns
 
 
-def lab_metrics(parsed: DataFrame) -> DataFrame:
-    """Device, score and the lab timings of each usable response; 0 is missing."""
+def lab_metrics(parsed: DataFrame, keep_zeros: bool = False) -> DataFrame:
+    """Device, score and the lab timings of each usable response; 0 is missing unless zeros are kept."""
     lab = F.col("lab")
     return parsed.where("usable").select(
         "response_id",
         F.col("emulated_form_factor").alias("Device"),
         F.col("performance_score").alias("Score"),
-        *_lab_columns(lab),
-        falsy_to_null(lab.getField("max_potential_fid")).alias("max_potential_fid"),
+        *_lab_columns(lab, keep_zeros=keep_zeros),
+        falsy_to_null(lab.getField("max_potential_fid"), keep_zeros).alias("max_potential_fid"),
         fcp_idle_whole(lab).alias("fcp_idle_whole"),
     )
 
 
-def _percentile_text(value: Column) -> Column:
-    """A percentile as base-10 integer text (``1200``, never ``1200.0``); 0 is missing."""
-    nonzero = falsy_to_null(value)
+def _percentile_text(value: Column, keep_zeros: bool) -> Column:
+    """A percentile as base-10 integer text (``1200``, never ``1200.0``); 0 is missing unless zeros are kept."""
+    nonzero = falsy_to_null(value, keep_zeros)
     return F.when(nonzero == F.floor(nonzero), nonzero.cast("long").cast("string")).otherwise(nonzero.cast("string"))
 
 
-def _loading_columns(loading: Column) -> list[Column]:
+def _loading_columns(loading: Column, keep_zeros: bool = False) -> list[Column]:
     columns = []
     for stem, _ in schemas.LOADING_METRICS:
         columns.append(empty_to_null(loading.getField(f"{stem}_category")).alias(f"Loading_{stem}_Category"))
-        columns.append(_percentile_text(loading.getField(f"{stem}_percentile")).alias(f"Loading_{stem}"))
+        columns.append(_percentile_text(loading.getField(f"{stem}_percentile"), keep_zeros).alias(f"Loading_{stem}"))
     columns.append(empty_to_null(loading.getField("overall_category")).alias("Loading_Overall_Category"))
     return columns
 
 
-def field_metrics(parsed: DataFrame) -> DataFrame:
+def field_metrics(parsed: DataFrame, keep_zeros: bool = False) -> DataFrame:
     """Real-user categories and percentiles reported with each usable response."""
-    return parsed.where("usable").select("response_id", "has_loading", *_loading_columns(F.col("loading")))
+    return parsed.where("usable").select("response_id", "has_loading", *_loading_columns(F.col("loading"), keep_zeros))
 
 
 def resolve_audit_refs(parsed: DataFrame) -> DataFrame:
@@ -96,17 +96,25 @@ def resolve_audit_refs(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _is_opportunity(ref: Column) -> Column:
+def is_opportunity(ref: Column) -> Column:
     return ref.getField("found") & (ref.getField("type") == "opportunity") & (ref.getField("value") > 0)
 
 
+def with_opportunities(parsed: DataFrame) -> DataFrame:
+    """Usable responses with ``opportunities``: each one's first reference in the response."""
+    found = parsed.where("usable").withColumn("opportunities", F.filter("resolved", is_opportunity))
+    found = found.withColumn("_ids", F.transform("opportunities", lambda r: r.getField("ref_id")))
+    first = F.filter("opportunities", lambda r, i: F.array_position("_ids", r.getField("ref_id")) == i + 1)
+    return found.withColumn("opportunities", first).drop("_ids")
+
+
 def ranked_opportunities(resolved: Column) -> Column:
     """The response's opportunities, largest saving first; ties keep reference order.
 
     Sorted inside the row (no shuffle) on (-value, position).
     """
     keyed = F.transform(
-        F.filter(resolved, _is_opportunity),
+        F.filter(resolved, is_opportunity),
         lambda r: F.struct((-r.getField("value")).alias("neg_value"), r.getField("position").alias("pos"), r.alias("ref")),
     )
     return F.transform(F.sort_array(keyed), lambda k: k.getField("ref"))
@@ -116,7 +124,7 @@ def opportunity_filter(parsed: DataFrame) -> DataFrame:
     """Referenced audits that are opportunities with a positive saving."""
     return (
         parsed.where("usable")
-        .select("response_id", F.inline(F.filter("resolved", _is_opportunity)))
+        .select("response_id", F.inline(F.filter("resolved", is_opportunity)))
         .select("response_id", "position", F.col("ref_id").alias("audit_id"), "value")
     )
 
@@ -157,11 +165,14 @@ def unanswered_requests(requests: DataFrame, responses_of_the_day: DataFrame) ->
     ).select("entry_id", "strategy", "url")
 
 
-def metrics_rows(pairs: DataFrame, day_column: Column, raw_idle: bool = False, keep: list[str] | None = None) -> DataFrame:
+def metrics_rows(
+    pairs: DataFrame, day_column: Column, raw_idle: bool = False, keep: list[str] | None = None, keep_zeros: bool = False
+) -> DataFrame:
     """The 27 stored metrics columns for request/response pairs.
 
     ``Lab_FID`` comes from max-potential-fid but only when real-user data came
-    with the audit (an empty object counts).
+    with the audit (an empty object counts). A measured 0 is stored as missing
+    unless ``keep_zeros`` is set.
     """
     lab = F.col("lab")
     return pairs.select(
@@ -171,9 +182,9 @@ def metrics_rows(pairs: DataFrame, day_column: Column, raw_idle: bool = False, k
         F.col("url").alias("Site"),
         F.col("emulated_form_factor").alias("Device"),
         F.col("performance_score").alias("Score"),
-        *_lab_columns(lab, raw_idle),
-        *_loading_columns(F.col("loading")),
-        F.when(F.col("has_loading"), falsy_to_null(lab.getField("max_potential_fid"))).alias("Lab_FID"),
+        *_lab_columns(lab, raw_idle, keep_zeros),
+        *_loading_columns(F.col("loading"), keep_zeros),
+        F.when(F.col("has_loading"), falsy_to_null(lab.getField("max_potential_fid"), keep_zeros)).alias("Lab_FID"),
         *[F.col(c) for c in (keep or [])],
     )
 

@@ -19,11 +19,12 @@ from webperf.operators import histograms as H
 from webperf.schemas import METRICS
 
 GROUP = ["country", "year_month", "origin", "metric"]
+VITALS = ["lcp", "fid", "cls"]
 
 
-def rated_bins(hist: DataFrame, thresholds: DataFrame) -> DataFrame:
+def rated_bins(hist: DataFrame, thresholds: DataFrame, metrics: list[str] | None = None) -> DataFrame:
     """Every bin with a non-null start and density, rated by its start."""
-    bins = H.unnest_bins(hist).where(F.col("start").isNotNull() & F.col("density").isNotNull())
+    bins = H.unnest_bins(hist, metrics=metrics).where(F.col("start").isNotNull() & F.col("density").isNotNull())
     return H.rate(bins, thresholds)
 
 
@@ -35,9 +36,9 @@ def _share(part: Column, total: Column) -> Column:
     return F.when(total != 0, part / total)
 
 
-def origin_rating_shares(hist: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Good, average and poor density per country, month, origin and metric."""
-    sums = rated_bins(hist, thresholds).groupBy(*GROUP).agg(
+def origin_rating_shares(hist: DataFrame, thresholds: DataFrame, metrics: list[str] | None = None) -> DataFrame:
+    """Good, average and poor density per country, month, origin and metric (of ``metrics``, all by default)."""
+    sums = rated_bins(hist, thresholds, metrics).groupBy(*GROUP).agg(
         _class_sum("good").alias("good"), _class_sum("average").alias("average"), _class_sum("poor").alias("poor")
     )
     total = F.col("good") + F.col("average") + F.col("poor")
@@ -46,15 +47,12 @@ def origin_rating_shares(hist: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 def rating_trend(shares: DataFrame) -> DataFrame:
     """Month-over-month change of each good share (previous calendar month only)."""
-    prev = shares.select(
-        "country", "origin", "metric",
-        shift_month(F.col("year_month"), 1).alias("year_month"),
-        F.col("good_share").alias("prev_good_share"),
-    )
-    return shares.join(prev, ["country", "origin", "metric", "year_month"], "left").select(
-        "country", "origin", "metric", "year_month", "good_share", "prev_good_share",
-        (F.col("good_share") - F.col("prev_good_share")).alias("change"),
-    )
+    months = Window.partitionBy("country", "origin", "metric").orderBy("year_month")
+    follows = F.lag("year_month").over(months) == shift_month(F.col("year_month"), -1)
+    return shares.select(
+        "country", "origin", "metric", "year_month", "good_share",
+        F.when(follows, F.lag("good_share").over(months)).alias("prev_good_share"),
+    ).withColumn("change", F.col("good_share") - F.col("prev_good_share"))
 
 
 def form_factor_gap(hist: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -113,50 +111,60 @@ def top_origins_by_good_share(shares: DataFrame, country: str, month: str, metri
     return ranked.select("rank", "origin", "good_share", "total")
 
 
-def histogram_p75_bin(hist: DataFrame) -> DataFrame:
+def histogram_p75_bin(hist: DataFrame, metrics: list[str] | None = None) -> DataFrame:
     """The bin holding the 75th percentile per country, month, origin and metric.
 
     Densities are summed per bin first; the running sum then runs over the
     (few) bins of each group, ordered by start and then end with open bins last.
     """
     bins = (
-        H.unnest_bins(hist)
+        H.unnest_bins(hist, metrics=metrics)
         .where(F.col("start").isNotNull())
         .groupBy(*GROUP, "start", "ended")
         .agg(F.sum("density").alias("density"))
     )
-    order = Window.partitionBy(*GROUP).orderBy(F.col("start").asc(), F.col("ended").asc_nulls_last())
-    running = bins.select(
-        *GROUP, "start", "ended",
-        F.sum(F.coalesce(F.col("density"), F.lit(0.0))).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("running"),
-        F.sum(F.coalesce(F.col("density"), F.lit(0.0))).over(Window.partitionBy(*GROUP)).alias("total"),
-    )
-    first = F.min(F.struct("start", F.col("ended").isNull().alias("open"), "ended"))
     return (
-        running.where((F.col("total") > 0) & (F.col("running") >= 0.75 * F.col("total") - 1e-12))
+        bins.withColumn("p75", reaches_p75(GROUP))
         .groupBy(*GROUP)
-        .agg(first.alias("p"), F.first("total").alias("total"))
+        .agg(F.min(F.when(F.col("p75"), F.struct("start", F.col("ended").isNull().alias("open"), "ended"))).alias("p"), F.sum("density").alias("total"))
+        .where(F.col("p").isNotNull())
         .select(*GROUP, F.col("p.start").alias("p75_start"), F.col("p.ended").alias("p75_end"), "total")
     )
 
 
+def reaches_p75(group: list[str]) -> Column:
+    """Whether the densities of a group's bins, summed in order, have come to three quarters of their total.
+
+    Bins without a start do not count.
+    """
+    whole = Window.partitionBy(*group)
+    upward = whole.orderBy(F.col("start").asc_nulls_last(), F.col("ended").asc_nulls_last())
+    density = F.when(F.col("start").isNotNull(), F.coalesce(F.col("density"), F.lit(0.0))).otherwise(0.0)
+    total = F.sum(density).over(whole)
+    running = F.sum(density).over(upward.rowsBetween(Window.unboundedPreceding, 0))
+    return F.col("start").isNotNull() & (total > 0) & (running >= 0.75 * total - 1e-12)
+
+
 def vitals_assessment(p75: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Loading, interactivity and layout-stability ratings from the p75 bins."""
     rated = H.rate(
-        p75.where(F.col("metric").isin("lcp", "fid", "cls")).withColumnRenamed("p75_start", "start"), thresholds
+        p75.where(F.col("metric").isin(VITALS)).withColumnRenamed("p75_start", "start"), thresholds
     )
-    pick = {m: F.max(F.when(F.col("metric") == m, F.col("rating"))) for m in ("lcp", "fid", "cls")}
+    pick = {m: F.max(F.when(F.col("metric") == m, F.col("rating"))) for m in VITALS}
     out = rated.groupBy("country", "year_month", "origin").agg(
         *[expr.alias(f"{m}_rating") for m, expr in pick.items()]
     )
-    ratings = [F.col(f"{m}_rating") for m in ("lcp", "fid", "cls")]
-    any_bad = ratings[0].isin("average", "poor")
-    all_good = ratings[0] == "good"
-    for r in ratings[1:]:
-        any_bad = any_bad | r.isin("average", "poor")
-        all_good = all_good & (r == "good")
-    assessment = F.when(F.coalesce(any_bad, F.lit(False)), "fail").when(F.coalesce(all_good, F.lit(False)), "pass")
-    return out.withColumn("assessment", assessment)
+    return out.withColumn("assessment", assessment())
+
+
+def assessment() -> Column:
+    """``fail`` if any vital is average or poor, ``pass`` if all are good, else NULL."""
+    any_bad, all_good = F.lit(False), F.lit(True)
+    for metric in VITALS:
+        rating = F.col(f"{metric}_rating")
+        any_bad = any_bad | F.coalesce(rating.isin("average", "poor"), F.lit(False))
+        all_good = all_good & F.coalesce(rating == "good", F.lit(False))
+    return F.when(any_bad, "fail").when(all_good, "pass")
 
 
 def origin_month_gaps(hist: DataFrame) -> DataFrame:

@@ -20,8 +20,8 @@ from webperf.schemas import EDGE, METRICS
 FLAT_KEYS = ["country", "year_month", "origin", "form", "connection"]
 
 
-def select_month_countries(hist: DataFrame, month: str, codes: list[str]) -> DataFrame:
-    """Rows of one month whose country is one of ``codes``, once per listed code.
+def select_month_countries(hist: DataFrame, month: str | list[str], codes: list[str]) -> DataFrame:
+    """Rows of one month, or of several, whose country is one of ``codes``, once per listed code.
 
     The distinct codes become an ``IN`` filter that reaches the Parquet scan
     (partition or row-group pruning). A code listed twice selects its rows
@@ -30,7 +30,7 @@ def select_month_countries(hist: DataFrame, month: str, codes: list[str]) -> Dat
     counts = Counter(codes)
     if not counts:
         return hist.where(F.lit(False))
-    selected = hist.where((F.col("year_month") == F.lit(month)) & F.col("country").isin(list(counts)))
+    selected = hist.where(F.col("year_month").isin(month) & F.col("country").isin(list(counts)))
     repeated = {code: n for code, n in counts.items() if n > 1}
     if repeated:
         copies = F.lit(1)
@@ -74,16 +74,17 @@ def _metric_bins(stem: str, path: str) -> Column:
     return F.when(F.size(bins) > 0, tagged).otherwise(empty)
 
 
-def all_metric_bins() -> Column:
-    """One array holding every metric's tagged bins of a row."""
-    return F.concat(*[_metric_bins(stem, path) for stem, _, path in METRICS])
+def all_metric_bins(metrics: list[str] | None = None) -> Column:
+    """One array holding the tagged bins of the given metrics (all by default) of a row."""
+    return F.concat(*[_metric_bins(stem, path) for stem, _, path in METRICS if metrics is None or stem in metrics])
 
 
-def unnest_bins(hist: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def unnest_bins(hist: DataFrame, keep: list[str] | None = None, metrics: list[str] | None = None) -> DataFrame:
     """One row per input row, metric and bin (a metric without bins keeps one
-    row with NULL start, ended and density)."""
+    row with NULL start, ended and density). Only the histograms of ``metrics``
+    are read, all by default."""
     keep = keep if keep is not None else FLAT_KEYS
-    return with_flat_keys(hist).select(*keep, F.inline(all_metric_bins()))
+    return with_flat_keys(hist).select(*keep, F.inline(all_metric_bins(metrics)))
 
 
 def bin_density_sum(bins: DataFrame) -> DataFrame:

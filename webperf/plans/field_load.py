@@ -19,6 +19,7 @@ from webperf import schemas
 from webperf.operators import histograms as H
 from webperf.operators.countries import list_codes
 from webperf.operators.registry import home_origins
+from webperf.session import ensure_checkpoint_dir
 from webperf.sinks import tables
 
 
@@ -32,7 +33,7 @@ class FieldInputs:
     thresholds: DataFrame
 
 
-def histogram_month_scan(hist: DataFrame, lists: DataFrame, month: str, list_id: int) -> DataFrame:
+def histogram_month_scan(hist: DataFrame, lists: DataFrame, month: str | list[str], list_id: int) -> DataFrame:
     """Rows of month ``month`` for the countries of list ``list_id``, nested bins kept."""
     return H.select_month_countries(hist, month, list_codes(lists, list_id))
 
@@ -47,11 +48,14 @@ def origin_semi_join(hist: DataFrame, registry: DataFrame) -> DataFrame:
     return hist.join(home_origins(registry).select("origin"), "origin", "left_semi")
 
 
-def rated_histograms(inputs: FieldInputs, month: str, list_id: int) -> DataFrame:
-    """One month of rated per-bin densities for registered home origins."""
-    selected = histogram_month_scan(inputs.histograms, inputs.country_lists, month, list_id)
-    selected = origin_semi_join(selected, inputs.registry)
-    bins = H.unnest_bins(selected, keep=["year_month", "origin", "form", "connection"])
+def rated_histograms(inputs: FieldInputs, month: str | list[str], list_id: int) -> DataFrame:
+    """One month (or several) of rated per-bin densities for registered home origins."""
+    return _rated(inputs, histogram_month_scan(inputs.histograms, inputs.country_lists, month, list_id))
+
+
+def _rated(inputs: FieldInputs, selected: DataFrame) -> DataFrame:
+    """Rated rows of the registered home origins among the selected histograms."""
+    bins = H.unnest_bins(origin_semi_join(selected, inputs.registry), keep=["year_month", "origin", "form", "connection"])
     return H.rated_rows(bins, inputs.thresholds)
 
 
@@ -65,9 +69,9 @@ def order_bins(rated: DataFrame, origin: str) -> DataFrame:
     )
 
 
-def busiest_origin(rated: DataFrame) -> str | None:
-    """The origin with the most rated rows (ties by origin), for a default chart."""
-    row = rated.groupBy("origin").count().orderBy(F.desc("count"), F.asc("origin")).first()
+def busiest_origin(hist: DataFrame) -> str | None:
+    """The origin with the most histogram rows (ties by origin), for a default chart."""
+    row = hist.groupBy("origin").count().orderBy(F.desc("count"), F.asc("origin")).first()
     return row.origin if row else None
 
 
@@ -166,6 +170,24 @@ def field_backfill_months(
     return spark.createDataFrame(results, STATUS_SCHEMA)
 
 
+def field_origin_backfill(spark: SparkSession, inputs: FieldInputs, destination: str, list_id: int) -> DataFrame:
+    """Add the origins registered since a month was loaded to every month the field table holds.
+
+    The months are compared with their source in one plan: histograms of
+    (month, origin) pairs that have rows already are left out before they are
+    flattened, so a second run rates nothing. Months the table lacks are not
+    loaded. Returns how many rows each month and origin got.
+    """
+    table = tables.ensure_table(spark, destination, schemas.RATED_TABLE, "data")
+    held = table.select("year_month", "origin").distinct()
+    months = [r["year_month"] for r in held.select("year_month").distinct().collect()]
+    selected = histogram_month_scan(inputs.histograms, inputs.country_lists, months, list_id)
+    ensure_checkpoint_dir(spark)
+    added = _rated(inputs, selected.join(held, ["year_month", "origin"], "left_anti")).checkpoint()
+    tables.append(added, destination, "data")
+    return added.groupBy("year_month", "origin").agg(F.count(F.lit(1)).alias("rows_added"))
+
+
 def field_month_reload(spark: SparkSession, inputs: FieldInputs, destination: str, month: str, list_id: int) -> DataFrame:
     """Replace month ``month`` of the field table with freshly rated rows."""
     rows = rated_histograms(inputs, month, list_id)

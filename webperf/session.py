@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for all instant-to-date conversions,
 # adaptive execution so shuffles are coalesced and skewed partitions split,
-# and Arrow for the few pandas-based steps.
+# Arrow for the few pandas-based steps, and audit replies that repeat a key in
+# parts that are never read still count as JSON.
 BASE_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +19,7 @@ BASE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

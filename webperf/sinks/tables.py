@@ -71,6 +71,30 @@ def replace_partition(
         _clear_partition(spark, path, schema, partition, value)
 
 
+def replace_partitions(
+    spark: SparkSession, df: DataFrame, path: str, schema: T.StructType, partition: str, values: list
+) -> dict[object, tuple[int, int]]:
+    """Make ``df`` the whole content of the partitions ``values``, in one job.
+
+    All of them change when the job commits, none if it fails. Returns the
+    rows of each before and after. ``df`` is read twice.
+    """
+
+    def counts(rows: DataFrame) -> dict:
+        return {r[0]: r[1] for r in rows.groupBy(partition).count().collect()}
+
+    table = ensure_table(spark, path, schema, partition)
+    before = counts(table.where(F.col(partition).isin(values)))
+    rows = df.select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in schema.fields]).where(F.col(partition).isin(values))
+    after = counts(rows)
+    # Few files per partition, and more than one for a large one.
+    writer = rows.hint("rebalance", partition).write.mode("overwrite")
+    writer.partitionBy(partition).option("partitionOverwriteMode", "dynamic").parquet(path)
+    for value in before.keys() - after.keys():
+        _clear_partition(spark, path, schema, partition, value)
+    return {value: (before.get(value, 0), after.get(value, 0)) for value in values}
+
+
 def _clear_partition(spark: SparkSession, path: str, schema: T.StructType, partition: str, value) -> None:
     """Empties one partition; the table is registered for the statement only."""
     name = f"webperf_dest_{uuid.uuid4().hex[:12]}"

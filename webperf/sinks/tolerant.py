@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from webperf.session import ensure_checkpoint_dir
 from webperf.sinks import tables
 
 INTEGRAL = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
@@ -55,13 +56,12 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def tolerant_append(rows: DataFrame, schema: T.StructType, path: str, partition: str) -> AppendResult:
-    """Append the rows that fit ``schema`` to the table at ``path``."""
-    shaped = conform(rows, schema).persist()
-    try:
-        accepted = tables.append(shaped.where(F.size("_bad") == 0).drop("_bad"), path, partition)
-        rejected = shaped.where(F.size("_bad") > 0).select(
-            *schema.fieldNames(), F.concat_ws(",", "_bad").alias("reason")
-        )
-        return AppendResult(accepted, rejected)
-    finally:
-        shaped.unpersist()
+    """Append the rows that fit ``schema`` to the table at ``path``.
+
+    The shaped rows are stored once; what was accepted and what was rejected are read from there.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    shaped = conform(rows, schema).checkpoint()
+    accepted = tables.append(shaped.where(F.size("_bad") == 0).drop("_bad"), path, partition)
+    rejected = shaped.where(F.size("_bad") > 0).select(*schema.fieldNames(), F.concat_ws(",", "_bad").alias("reason"))
+    return AppendResult(accepted, rejected)

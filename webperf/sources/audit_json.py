@@ -129,11 +129,11 @@ def _first_reason(checks: list[tuple[str, Column]]) -> Column:
 
 TYPED_AUDITS = (
     "map<string, struct<title:string, description:string, score:double, numericValue:double, "
-    "displayValue:string, details:struct<type:string, overallSavingsMs:double, overallSavingsBytes:double>>>"
+    "displayValue:string, details:struct<type:string, overallSavingsMs:double, overallSavingsBytes:double{items}>>>"
 )
 
 
-def _resolve_refs(refs: Column, typed_audits: Column) -> Column:
+def _resolve_refs(refs: Column, typed_audits: Column, items: bool) -> Column:
     """The auditRefs elements looked up in the audits object, in order.
 
     Each id is looked up once; the found entry is then read field by field.
@@ -165,25 +165,32 @@ def _resolve_refs(refs: Column, typed_audits: Column) -> Column:
             audit.getField("displayValue").alias("economy"),
             details.getField("overallSavingsMs").alias("savings_ms"),
             details.getField("overallSavingsBytes").alias("savings_bytes"),
+            *([details.getField("items").alias("items")] if items else []),
         )
 
     return F.transform(looked_up, flatten)
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
-    """One compact, typed row per landed response (see the module docstring)."""
+def parse_responses(responses: DataFrame, items: bool = False) -> DataFrame:
+    """One compact, typed row per landed response (see the module docstring).
+
+    With ``items`` the resolved audits also carry their item lists, which name
+    the files behind an opportunity and make up much of a body. A body that
+    repeats a key counts as JSON where the session allows it
+    (``spark.sql.variant.allowDuplicateKeys``, set in ``webperf.session``).
+    """
     body = F.col("body")
-    # A reply may repeat a key in parts that are never read.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # As the only element of an array a body is one complete value: text after it makes the array
     # invalid or longer. White space around it is part of JSON.
     elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
-    is_object = F.regexp_like(F.substring(body, 1, 1000), F.lit(r"^[ \t\r\n]*\{"))
+    is_object = F.regexp_like(body, F.lit(r"^[ \t\r\n]*+\{"))
     stage = responses.select(
         "response_id", "url", "strategy", "fetched_at", "landed_at",
         body.isNull().alias("_body_null"),
-        F.when((F.size(elements) == 1) & is_object, F.get(elements, F.lit(0))).alias("_v"),
+        F.when(is_object, elements).alias("_elements"),
     )
+    # A column of its own, since the parse would run once for each mention.
+    stage = stage.select("*", F.when(F.size("_elements") == 1, F.get("_elements", F.lit(0))).alias("_v"))
     v = F.col("_v")
     stage = stage.select(
         "*",
@@ -208,7 +215,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "*",
         _get(F.col("_perf").getField("auditRefs"), "$", "array<variant>").alias("_refs"),
         _get(F.col("_le").getField("metrics"), "$", "map<string,variant>").alias("_metrics"),
-        _get(lh.getField("audits"), "$", TYPED_AUDITS).alias("_typed_audits"),
+        _get(lh.getField("audits"), "$", TYPED_AUDITS.format(items=", items:variant" if items else "")).alias("_typed_audits"),
     )
     audits, config, perf, refs = F.col("_audits"), F.col("_config"), F.col("_perf"), F.col("_refs")
     le, metrics = F.col("_le"), F.col("_metrics")
@@ -272,7 +279,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         reason.isNull().alias("usable"),
         lab.alias("lab"),
         F.struct(*loading_parts).alias("loading"),
-        F.when(reason.isNull(), _resolve_refs(refs, F.col("_typed_audits"))).alias("resolved"),
+        F.when(reason.isNull(), _resolve_refs(refs, F.col("_typed_audits"), items)).alias("resolved"),
     ]
     # A one-element generator is a barrier for the optimizer: filters on the
     # parsed columns (for example ``usable``) stay above it instead of being
@@ -280,6 +287,29 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return stage.select(F.inline(F.array(F.struct(*outputs))))
 
 
+def listed_files(items: Column) -> Column:
+    """The entries of an audit's item list that are objects with a text ``url``, with what each wastes.
+
+    NULL unless the list is an array. A waste that is absent or no number is NULL.
+    """
+    entries = F.transform(
+        _get(items, "$", "array<variant>"), lambda e: _object(e, "struct<url:variant, wastedBytes:variant, wastedMs:variant>")
+    )
+
+    def number(value: Column) -> Column:
+        return F.when(_number_ok(value), _get(value, "$", "double"))
+
+    files = F.transform(
+        entries,
+        lambda e: F.struct(
+            F.when(_string_ok(e.getField("url")), _get(e.getField("url"), "$", "string")).alias("url"),
+            number(e.getField("wastedBytes")).alias("wasted_bytes"),
+            number(e.getField("wastedMs")).alias("wasted_ms"),
+        ),
+    )
+    return F.filter(files, lambda f: f.getField("url").isNotNull())
+
+
 def audit_response_scan(parsed: DataFrame) -> DataFrame:
     """The main parts of every landed response, flagging bodies that are not JSON objects."""
     return parsed.select(

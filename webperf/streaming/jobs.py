@@ -11,6 +11,7 @@ so that state lives on local disk rather than in executor memory.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from webperf.functions.columns import utc_hour
-from webperf.operators import audits as A
-from webperf.operators.registry import device_requests
-from webperf.plans.audit_load import AuditTables
+from webperf.plans.audit_load import AuditTables, outputs
 from webperf.sources.audit_json import parse_responses
 from webperf.streaming.sinks import write_batch
 
@@ -43,7 +42,8 @@ def stream_source(spark: SparkSession, path: str, schema: T.StructType, files_pe
     """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # As a pattern the path may name a file as well as a folder, in any file system.
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+    literal = re.sub(r"([][{}*?\\])", r"\\\1", path.rstrip("/"))
+    return reader.parquet(f"{literal[:-1]}[{literal[-1]}]")
 
 
 def audit_stream(
@@ -53,7 +53,7 @@ def audit_stream(
     """Keep the metrics, suggestions and rejects tables growing as responses land.
 
     Each micro-batch is parsed once (persisted for its three outputs) and
-    written to its own ``batch_id`` partition of each day and table. Responses are
+    written to its own ``batch_id`` partition of each table. Responses are
     paired with the requests of the registry as ``registry`` reads it at each
     batch, so pages registered later count from the next batch on, and are dated by each response's own UTC fetch day, so
     late landings carry their fetched date.
@@ -62,13 +62,10 @@ def audit_stream(
     def load(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_responses(batch).persist()
         try:
-            pairs = A.attach_responses(device_requests(registry()), parsed).where("usable")
-            day = F.col("run_date")
-            metrics = A.metrics_rows(pairs.where(A.fcp_idle_whole(F.col("lab"))), day)
-            suggestions = A.suggestion_rows(pairs, day, default_brand, extra=False)
+            metrics, suggestions, rejects = outputs(parsed, registry(), default_brand)
             write_batch(metrics, batch_id, out.metrics, "Data")
             write_batch(suggestions, batch_id, out.suggestions, "data")
-            write_batch(A.rejected_rows(parsed), batch_id, out.rejects, "run_date")
+            write_batch(rejects, batch_id, out.rejects, "run_date")
         finally:
             parsed.unpersist()
 

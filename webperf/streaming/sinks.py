@@ -19,14 +19,18 @@ from pyspark.sql import types as T
 from webperf.sinks.tables import read_or_none
 
 
-def write_batch(df: DataFrame, batch_id: int, path: str, partition: str | None = None) -> None:
-    """Write one micro-batch's rows into partition ``batch_id`` (and ``partition``)."""
-    parts = [partition, "batch_id"] if partition else ["batch_id"]
+def write_batch(df: DataFrame, batch_id: int, path: str, order: str | None = None) -> None:
+    """Write one micro-batch's rows into partition ``batch_id``.
+
+    Sorted by ``order`` (a date), files and their row groups span few days, so
+    readers of some days skip the others without a folder for each.
+    """
     (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        (df.sortWithinPartitions(order) if order else df)
+        .withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
+        .partitionBy("batch_id")
         .parquet(path)
     )
 
