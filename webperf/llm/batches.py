@@ -20,6 +20,7 @@ def with_text_columns(
     fields: Sequence[StructField],
     keep: Sequence[str] | None = None,
     using: Sequence[str] = (),
+    group_bytes: int | None = None,
 ) -> DataFrame:
     """``docs`` with one more column for each of ``fields``.
 
@@ -27,7 +28,8 @@ def with_text_columns(
     one list of values per field; the values of the columns ``using`` follow
     as further arguments. ``keep`` names the input columns to return (all by
     default); those with the name of a new field are replaced. The step is
-    narrow: no shuffle, and memory is that of one batch.
+    narrow: no shuffle, and memory is that of one batch, or of about
+    ``group_bytes`` of text where new values take much more room than texts.
     """
     new = {f.name.lower() for f in fields}
     names = [c for c in (docs.columns if keep is None else keep) if c.lower() not in new]
@@ -38,7 +40,7 @@ def with_text_columns(
         from pyspark.sql.pandas.types import to_arrow_schema
 
         out = to_arrow_schema(schema)
-        for batch in batches:
+        for batch in (p for b in batches for p in (parts(b, b.num_columns - 1, group_bytes) if group_bytes else [b])):
             extra = [batch.column(len(names) + i).to_pylist() for i in range(len(using))]
             values = compute(texts(batch.column(batch.num_columns - 1)), *extra)
             arrays = [pa.array(v, type=out.field(len(names) + i).type) for i, v in enumerate(values)]
@@ -48,6 +50,18 @@ def with_text_columns(
     return source.mapInArrow(run, schema)
 
 
+def parts(batch: pa.RecordBatch, column: int, size: int, rows: int | None = None) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about ``size`` bytes of text and at most ``rows`` rows; a longer text stands alone."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
+    start = total = 0
+    for i, length in enumerate(lengths):
+        if i > start and (total + length > size or i - start == rows):
+            yield batch.slice(start, i - start)
+            start, total = i, 0
+        total += length
+    yield batch.slice(start)
+
+
 def texts(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of a string column, nulls as empty."""
     return pc.fill_null(column, "").cast(pa.large_binary()).to_pylist()

@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 THRESHOLD = 0.8
-# Sets of fewer words match only equal ones, and one fingerprint a word would take some others for equal.
-FEW_WORDS = 4
+# So many bits of a word's fingerprint tell it from others: of a billion different words a few pairs share them.
+WORD_BITS = 58
 # Rarity is counted for groups of words that share so many leading bits of their fingerprint.
 RARITY_BITS = 18
 _EDGES = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
@@ -35,7 +35,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Earlier is a smaller doc_id, then a smaller line number. A line is judged
     against all earlier ones, those that repeat something themselves included.
     Lines without any word never match. Words are compared by fingerprints of
-    31 bits, in lines of one to three different words by two of them.
+    58 bits. An empty table and null texts have no lines.
     """
     lines = _lines(docs)
     # One aggregate without choice of columns, so that all its readers share what it deals out.
@@ -57,11 +57,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without its repeated lines, with the same columns and rows. Rows that share a doc_id lose the same lines."""
-    gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
-    joined = docs.join(gone.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return joined.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns])
+    gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    # The caller's columns travel in one, so that none of their names can clash.
+    rows = docs.select(F.col("doc_id").alias("id"), "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    joined = rows.join(gone, F.col("id") == F.col("doc_id"), "left")
+    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("lines", i))
+    text = F.when(F.col("lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    return joined.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -74,7 +76,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _rarity(lines: DataFrame) -> Column:
     """An array with the magnitude of the count of each group of words; its size is fixed."""
-    group = F.shiftrightunsigned(F.hash("word"), 32 - RARITY_BITS).alias("group")
+    group = F.shiftrightunsigned(F.xxhash64("word"), 64 - RARITY_BITS).cast("int").alias("group")
     counted = lines.select(F.explode("words").alias("word")).groupBy(group).agg(F.count("*").alias("n"))
     groups = lines.sparkSession.range(1 << RARITY_BITS).select(F.col("id").cast("int").alias("group"), F.lit(0).cast("long").alias("n"))
     counts = counted.unionByName(groups).groupBy("group").agg(F.sum("n").alias("n"))
@@ -85,19 +87,11 @@ def _rarity(lines: DataFrame) -> Column:
 def _sets(lines: DataFrame, rarity: Column) -> DataFrame:
     """The ordered set of each line: rarity above fingerprint bits in one number, so that sorting orders by both."""
     def member(h: Column) -> Column:
-        level = F.get("rarity", F.shiftrightunsigned(h, 32 - RARITY_BITS))
-        return F.coalesce(F.shiftleft(level, 26).bitwiseOR(h.bitwiseAND((1 << 26) - 1)), F.lit(0))
-
-    def second(word: Column, m: Column) -> Column:
-        return F.shiftleft(F.shiftrightunsigned(m, 26), 26).bitwiseOR(F.hash(word, F.lit(1)).bitwiseAND((1 << 26) - 1))
-
-    def distinct(words: Column, every: Column) -> Column:
-        return _bound(F.array_distinct(every), lambda own: F.when(
-            F.size(own) < FEW_WORDS, F.array_distinct(F.concat(own, F.zip_with(words, every, second)))
-        ).otherwise(own))
+        level = F.get("rarity", F.shiftrightunsigned(h, 64 - RARITY_BITS).cast("int"))
+        return F.coalesce(F.shiftleft(level.cast("long"), WORD_BITS).bitwiseOR(h.bitwiseAND((1 << WORD_BITS) - 1)), F.lit(0).cast("long"))
 
     def of_words(words: Column) -> Column:
-        return _bound(F.transform(F.transform(words, lambda w: F.hash(w)), member), lambda every: distinct(words, every))
+        return F.array_distinct(F.transform(F.transform(words, lambda w: F.xxhash64(w)), member))
 
     # Words are named once: otherwise the optimizer would let each row carry the array of rarities.
     members = F.sort_array(_bound(F.col("words"), of_words))
@@ -123,7 +117,9 @@ def _starts(whole: DataFrame) -> DataFrame:
     # Joins would ask for values that aren't null themselves, and then the rows would be dealt out once for each reader.
     n, bits = F.coalesce(F.size("members"), F.lit(0)), F.coalesce(_parity(), F.lit(0).cast("long"))
     sized = whole.select("key", F.col("first.doc_id").alias("doc"), F.col("first.line").alias("line"), "members", n.alias("n"), bits.alias("bits"))
-    return sized.select("key", "doc", "line", "n", "bits", F.posexplode(F.slice("members", 1, length)).alias("i", "word")).dropna()
+    starts = sized.select("key", "doc", "line", "n", "bits", F.posexplode(F.slice("members", 1, length)).alias("i", "member"))
+    # What meets by chance is sorted out later, so half the fingerprint will do here.
+    return starts.select("key", "doc", "line", "n", "bits", "i", F.hash("member").alias("word")).dropna()
 
 
 def _needed(n: Column, m: Column) -> Column:

@@ -272,14 +272,11 @@ def encode(docs: DataFrame, path: str, name: str = "token_ids", keep: list[str]
     shared = _share(docs, path)
 
     def compute(texts: list[bytes]) -> list[list]:
-        out = []
-        for low, high in groups(texts, GROUP_BYTES):
-            encoded = _codec(shared).encode([t.decode() for t in texts[low:high]])
-            # Arrays take a tenth of the room of lists of numbers, and a batch holds many long texts.
-            out += [np.fromstring(" ".join(chunks), np.int32, sep=" ") if chunks else [] for chunks in encoded]
-        return [out]
+        encoded = _codec(shared).encode([t.decode() for t in texts])
+        # Arrays take a tenth of the room of lists of numbers.
+        return [[np.fromstring(" ".join(chunks), np.int32, sep=" ") if chunks else [] for chunks in encoded]]
 
-    return with_text_columns(docs, compute, [StructField(name, ArrayType(IntegerType()))], keep)
+    return with_text_columns(docs, compute, [StructField(name, ArrayType(IntegerType()))], keep, group_bytes=GROUP_BYTES)
 
 
 def round_trip(docs: DataFrame, path: str, keep: list[str] | None = None) -> DataFrame:
