@@ -166,3 +166,33 @@ def test_zeros_stay_where_asked(spark):
 def test_body_may_start_with_much_white_space(spark):
     rows = [(1, "https://a.example/", "desktop", DAY, DAY, " " * 1200 + body())]
     assert parse_responses(spark.createDataFrame(rows, schemas.AUDIT_RESPONSES)).first().usable
+
+
+def test_fix_outcomes_compare_the_audits_around_a_fix(spark, sf001, usable):
+    values, promises = defaultdict(lambda: [[], []]), defaultdict(float)
+    for r in usable:
+        at = (r.url, r.strategy, r.fetched_at)
+        lighthouse = r.body["lighthouseResult"]
+        found = lighthouse["categories"]["performance"].get("score"), (lighthouse["audits"].get("largest-contentful-paint") or {}).get("numericValue") or None
+        for kept, value in zip(values[at], found):
+            kept += [] if value is None else [float(value)]
+        for audit_id, entry in opportunities(r).items():
+            promises[(*at, audit_id)] = max(promises[(*at, audit_id)], float(entry["numericValue"]))
+    episodes = catalogue.opportunity_episodes(spark, sf001).collect()
+    expected = defaultdict(list)
+    for e in episodes:
+        if e.fixed_at is not None:
+            again = any(o[:3] == e[:3] and o.opened_at > e.opened_at for o in episodes)
+            before, after = values[e.url, e.strategy, e.last_flagged_at], values[e.url, e.strategy, e.fixed_at]
+            pairs = [(max(b), max(a)) if b and a else None for b, a in zip(before, after)]
+            expected[e.strategy, e.audit_id].append((e.url, again, promises[e.url, e.strategy, e.last_flagged_at, e.audit_id], *pairs))
+    found = catalogue.fix_outcomes(spark, sf001).collect()
+    assert {(r.strategy, r.audit_id) for r in found} == set(expected) and len(found) == len(expected)
+    mean = lambda v: pytest.approx(sum(v) / len(v)) if v else None
+    for r in found:
+        fixes = expected[r.strategy, r.audit_id]
+        assert (r.fixes, r.pages, r.returned) == (len(fixes), len({f[0] for f in fixes}), sum(f[1] for f in fixes))
+        assert r.promised_ms == mean([f[2] for f in fixes])
+        for name, at in (("score", 3), ("lcp", 4)):
+            pairs = [f[at] for f in fixes if f[at]]
+            assert (r[f"{name}_before"], r[f"{name}_after"]) == (mean([p[0] for p in pairs]), mean([p[1] for p in pairs]))

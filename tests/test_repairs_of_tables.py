@@ -121,3 +121,46 @@ def test_config_with_missing_parts(spark, written):
 def test_config_that_is_not_one_object_fails(spark, written, text):
     with pytest.raises(Exception):
         C.config_pages(C.read_config(spark, written(text))).collect()
+
+
+def test_history_fills_the_days_before_a_table_begins(spark, sf0001, scratch):
+    first = dt.date(2023, 7, 1)
+    parsed = catalogue.parsed_responses(spark, sf0001).checkpoint()
+    metrics, suggestions, _ = AL.outputs(parsed, S.site_registry(spark, sf0001), "house")
+    for rows, schema, day in ((metrics, schemas.METRICS_TABLE, "Data"), (suggestions, schemas.SUGGESTIONS_TABLE, "data")):
+        export, path = f"{scratch}/{day}.json", f"{scratch}/{day}"
+        text = [F.col(f.name).cast("string") if f.dataType.typeName() == "long" else F.col(f.name) for f in schema.fields]
+        rows.where(F.col(day) <= dt.date(2023, 7, 31)).select(*text).write.json(export)
+        tables.append(rows.where(F.col(day) >= first), path, day)
+        imported = AL.import_history(spark, export, path, schema, day).collect()
+        assert all(r.imported == (r.exported if r.data < first else 0) for r in imported) and any(r.imported for r in imported)
+        assert_same_rows(tables.read_or_none(spark, path, schema).collect(), rows.collect())
+        assert not any(r.imported for r in AL.import_history(spark, export, path, schema, day).collect())
+
+
+def test_a_broken_export_imports_nothing(spark, scratch):
+    with open(f"{scratch}/export.json", "w") as file:
+        file.write('{"data":"2024-01-01","name":"a","ocorrencias":"3"}\n{"data":"2024-01-\n')
+    with pytest.raises(Exception):
+        AL.import_history(spark, f"{scratch}/export.json", f"{scratch}/t", schemas.OCCURRENCES_TABLE, "data")
+    assert tables.read_or_none(spark, f"{scratch}/t", schemas.OCCURRENCES_TABLE).count() == 0
+
+
+def test_new_bounds_rate_as_a_new_load_would(spark, sf001, scratch):
+    inputs = catalogue.field_inputs(spark, sf001)
+    months, path = ["202303", "202304"], f"{scratch}/field"
+    wider = inputs.thresholds.withColumn("max_value", (F.col("max_value") * 2).cast(schemas.EDGE))
+    old = [r for r in FL.rated_histograms(inputs, months, 2).collect()]
+    tables.append(FL.rated_histograms(inputs, months, 2), path, "data")
+    shifts = FL.field_rerate(spark, path, wider).collect()
+    stored = lambda: tables.read_or_none(spark, path, schemas.RATED_TABLE).collect()
+    new = FL.rated_histograms(FL.FieldInputs(inputs.histograms, inputs.registry, inputs.country_lists, wider), months, 2).collect()
+    assert_same_rows(stored(), new)
+    assert len(shifts) == 2 * len(schemas.METRIC_STEMS) and any(s.changed_rows for s in shifts)
+    for s in shifts:
+        before, after = (s.good_before, s.average_before, s.poor_before), (s.good_after, s.average_after, s.poor_after)
+        assert sum(before) == pytest.approx(sum(after))
+        assert before[2] == pytest.approx(sum(r[f"poor_{s.metric}"] for r in old if r.year_month == s.year_month))
+    assert not any(s.changed_rows for s in FL.field_rerate(spark, path, wider).collect())
+    FL.field_rerate(spark, path, inputs.thresholds)
+    assert_same_rows(stored(), old)

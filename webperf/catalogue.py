@@ -193,6 +193,10 @@ def opportunity_episodes(spark: SparkSession, root: str) -> DataFrame:
     return OP.opportunity_episodes(parsed_responses(spark, root))
 
 
+def fix_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return OP.fix_outcomes(parsed_responses(spark, root))
+
+
 def wasteful_hosts(spark: SparkSession, root: str) -> DataFrame:
     return OP.wasteful_hosts(parse_responses(S.audit_responses(spark, root), items=True))
 

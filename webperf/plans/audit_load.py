@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from webperf import schemas
 from webperf.functions.columns import utc_date
@@ -153,6 +154,25 @@ def audit_catch_up(
     return spark.createDataFrame(result, CATCH_UP_SCHEMA)
 
 
+def import_history(spark: SparkSession, exported: str, destination: str, schema: T.StructType, partition: str) -> DataFrame:
+    """Append the exported days that a table lacks; days it has keep their rows.
+
+    The export has a JSON object per row: nulls left out, dates as
+    ``yyyy-MM-dd``, whole numbers as text. A line that is no such object ends
+    the import before anything is written. Returns, per exported day, its rows
+    in the export and how many were appended.
+    """
+    as_text = T.StructType([T.StructField(f.name, T.StringType() if f.dataType == T.LongType() else f.dataType) for f in schema.fields])
+    rows = spark.read.schema(as_text).option("mode", "FAILFAST").json(exported)
+    rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    table = tables.ensure_table(spark, destination, schema, partition)
+    # One entry per calendar day.
+    held = [r[0] for r in table.select(partition).distinct().collect()]
+    new = ~F.col(partition).isin(held)
+    tables.append(rows.where(new), destination, partition)
+    return rows.groupBy(F.col(partition).alias("data")).agg(F.count(F.lit(1)).alias("exported"), F.count(F.when(new, True)).alias("imported"))
+
+
 def read_day(spark: SparkSession, path: str, schema, column: str, day: dt.date) -> DataFrame:
     """One day of an audit table; empty when the table does not exist yet."""
     table = tables.read_or_none(spark, path, schema)

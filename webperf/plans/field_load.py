@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from webperf import schemas
@@ -188,6 +190,39 @@ def field_origin_backfill(spark: SparkSession, inputs: FieldInputs, destination:
     return added.groupBy("year_month", "origin").agg(F.count(F.lit(1)).alias("rows_added"))
 
 
+def field_rerate(spark: SparkSession, destination: str, thresholds: DataFrame) -> DataFrame:
+    """Rate every stored month anew under other bounds, from the stored rows alone.
+
+    A row's densities and bin starts are all a rating needs. Months in which
+    no rating changes are not written. Returns, per month and metric, how many
+    rows changed and the sums of each rating before and after.
+    """
+    bounds = {r["metric"]: r for r in H.thresholds_by_stem(thresholds).collect()}
+    table = tables.ensure_table(spark, destination, schemas.RATED_TABLE, "data")
+    new = {}
+    for metric in schemas.METRIC_STEMS:
+        least, most = (F.lit(bounds[metric][c] if metric in bounds else None).cast(schemas.EDGE) for c in ("min_value", "max_value"))
+        own = H.rating(F.col("start"), least, most)
+        for rating in schemas.RATING_CLASSES:
+            new[f"{rating}_{metric}"] = F.when(own == rating, F.col(f"{metric}_density")).otherwise(0.0)
+    old = {f"old_{c}": F.col(c) for c in new}
+    ensure_checkpoint_dir(spark)
+    rated = table.select("*", *[c.alias(n) for n, c in old.items()]).withColumns(new).checkpoint()
+
+    def entry(metric: str) -> Column:
+        ratings = [f"{rating}_{metric}" for rating in ("good", "average", "poor")]
+        changed = reduce(or_, [~F.col(r).eqNullSafe(F.col(f"old_{r}")) for r in ratings])
+        sums = [F.col(f"{p}{r}").alias(f"{r.split('_')[0]}_{when}") for p, when in (("old_", "before"), ("", "after")) for r in ratings]
+        return F.struct(F.lit(metric).alias("metric"), changed.cast("long").alias("changed_rows"), *sums)
+
+    entries = rated.select("data", "year_month", F.inline(F.array(*[entry(m) for m in schemas.DENSITY_ORDER])))
+    shifts = entries.groupBy("data", "year_month", "metric").agg(*[F.sum(c).alias(c) for c in entries.columns[3:]]).checkpoint()
+    months = [r["data"] for r in shifts.where("changed_rows > 0").select("data").distinct().collect()]
+    if months:
+        tables.replace_partitions(spark, rated, destination, schemas.RATED_TABLE, "data", months)
+    return shifts.drop("data")
+
+
 def field_month_reload(spark: SparkSession, inputs: FieldInputs, destination: str, month: str, list_id: int) -> DataFrame:
     """Replace month ``month`` of the field table with freshly rated rows."""
     rows = rated_histograms(inputs, month, list_id)
