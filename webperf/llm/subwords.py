@@ -34,6 +34,8 @@ _NOT_SPACE = re.compile("[\x1c-\x1f]")
 _NONE = 1 << 60
 CACHED_CHUNKS = 300_000
 GROUP_BYTES = 8_000_000
+# Ids take several times the room of their text, which here stays until the group is handed over.
+IDS_GROUP_BYTES = 1_000_000
 
 
 class Vocabulary(NamedTuple):
@@ -276,7 +278,7 @@ def encode(docs: DataFrame, path: str, name: str = "token_ids", keep: list[str]
         # Arrays take a tenth of the room of lists of numbers.
         return [[np.fromstring(" ".join(chunks), np.int32, sep=" ") if chunks else [] for chunks in encoded]]
 
-    return with_text_columns(docs, compute, [StructField(name, ArrayType(IntegerType()))], keep, group_bytes=GROUP_BYTES)
+    return with_text_columns(docs, compute, [StructField(name, ArrayType(IntegerType()))], keep, group_bytes=IDS_GROUP_BYTES)
 
 
 def round_trip(docs: DataFrame, path: str, keep: list[str] | None = None) -> DataFrame:
