@@ -79,3 +79,24 @@ def test_hourly_score_stream_equals_batch(spark, sf0001, scratch):
         .collect()
     )
     assert bag(streamed) == bag(batch)
+
+
+def test_pages_registered_between_batches_count_from_the_next_one(spark, sf0001, scratch):
+    responses, registry = S.audit_responses(spark, sf0001), S.site_registry(spark, sf0001)
+    landing = land_in_parts(responses, scratch, "landed_at", parts=2)
+    out = AL.AuditTables(f"{scratch}/m", f"{scratch}/s", f"{scratch}/r")
+    reads = []
+
+    def current():
+        # Nobody is registered while the first batch is loaded.
+        reads.append(1)
+        return registry if len(reads) > 1 else registry.where("false")
+
+    ST.audit_stream(ST.stream_source(spark, landing, schemas.AUDIT_RESPONSES, 1), current, out, f"{scratch}/ckpt", "house").awaitTermination()
+    from webperf.sources.audit_json import parse_responses
+
+    second = [p for p in sorted(os.listdir(landing)) if p.startswith("002")]
+    later = parse_responses(spark.read.schema(schemas.AUDIT_RESPONSES).parquet(*[f"{landing}/{p}" for p in second]))
+    expected = AL.outputs(later, registry, "house")[0].collect()
+    found = bag(SK.read_batches(spark, out.metrics, schemas.METRICS_TABLE).collect())
+    assert expected and found == bag(expected)

@@ -11,7 +11,6 @@ so that state lives on local disk rather than in executor memory.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,12 +37,13 @@ HOURLY_SCORES = T.StructType([
 def stream_source(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A file stream over a folder of Parquet files or over one file, read with a declared schema.
 
+    Spark reads characters such as ``*`` and ``[`` in the path as patterns.
     A batch takes at most ``files_per_batch`` files; the others follow in the next ones.
     """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # As a pattern the path may name a file as well as a folder, in any file system.
-    literal = re.sub(r"([][{}*?\\])", r"\\\1", path.rstrip("/"))
-    return reader.parquet(f"{literal[:-1]}[{literal[-1]}]")
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def audit_stream(
@@ -55,8 +55,8 @@ def audit_stream(
     Each micro-batch is parsed once (persisted for its three outputs) and
     written to its own ``batch_id`` partition of each table. Responses are
     paired with the requests of the registry as ``registry`` reads it at each
-    batch, so pages registered later count from the next batch on, and are dated by each response's own UTC fetch day, so
-    late landings carry their fetched date.
+    batch, so pages registered later count from the next batch on. They are
+    dated by their own UTC fetch day, so late landings carry their fetched date.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
