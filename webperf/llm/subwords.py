@@ -17,6 +17,7 @@ import functools
 import hashlib
 import json
 import re
+import sys
 import unicodedata
 from typing import NamedTuple
 
@@ -24,6 +25,7 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField
+from tokenizers import Regex, normalizers
 
 from webperf.llm.batches import groups, with_text_columns
 
@@ -31,6 +33,8 @@ _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 _CHUNK = re.compile(f"[^{_SPACE}]+")
 # Characters at which str.split() divides although they are no white space here.
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
+# A code point that no version of Unicode assigns.
+_UNASSIGNED = "\ufdd0"
 _NONE = 1 << 60
 CACHED_CHUNKS = 300_000
 GROUP_BYTES = 8_000_000
@@ -67,6 +71,24 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
+class NewSigns(NamedTuple):
+    """Characters that the Unicode tables of Python, of ``regex`` and of the ``tokenizers`` library tell differently."""
+
+    lower: dict[int, str]
+    no_letters: re.Pattern
+
+
+@functools.cache
+def new_signs() -> NewSigns:
+    """Small letters that Python doesn't know, and what only ``regex`` takes for letters or digits."""
+    unassigned = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) == "Cn")
+    letters = "".join(regex.findall(r"[\p{L}\p{N}]", unassigned))
+    known = normalizers.Replace(Regex(r"[^\p{L}\p{N}]"), "").normalize_str(letters)
+    others = "".join(sorted(set(letters).difference(known)))
+    small = zip(letters, normalizers.Lowercase().normalize_str(letters))
+    return NewSigns({ord(c): low for c, low in small if c != low}, re.compile(f"[{others}]" if others else "(?!)"))
+
+
 def merge(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
     """Applies the merges to the symbols of one word, lowest rank first and leftmost among equals."""
     n = len(symbols)
@@ -214,6 +236,17 @@ class Codec:
             return [c for i, p in enumerate(parts) for c in ([p] if i % 2 else _CHUNK.findall(p))]
         return _CHUNK.findall(text) if _NOT_SPACE.search(text) else text.split()
 
+    def _words(self, text: str) -> list[str]:
+        """The lower-case words of a chunk."""
+        text = text.lower()
+        if text.isascii():
+            return self.words.findall(text)
+        new = new_signs()
+        text = text.translate(new.lower)
+        if not new.no_letters.search(text):
+            return self.words.findall(text)
+        return [text[m.start() : m.end()] for m in self.words.finditer(new.no_letters.sub(_UNASSIGNED, text))]
+
     def _learn(self, chunks: set[str]) -> None:
         """Encodes new chunks."""
         words: dict[str, str] = {}
@@ -224,7 +257,7 @@ class Codec:
                 continue
             # Lower-casing goes letter by letter: a final sigma is a sigma like any other.
             plain = chunk if chunk.isascii() else unicodedata.normalize("NFC", chunk).replace("Σ", "σ")
-            split[chunk] = self.words.findall(plain.lower())
+            split[chunk] = self._words(plain)
             words.update(dict.fromkeys(split[chunk], ""))
         by_width: dict[int, list[tuple[str, bytes]]] = {}
         for word in words:
