@@ -3,10 +3,12 @@
 The first transducer reads the words of a clause and writes what each can be:
 an insult, a threat, a target, a negation, a word of reporting, or anything
 else. The others read and write those signs: a negation takes the force from
-an insult that soon follows, reporting marks it as somebody else's words, a
-target close by makes it an attack. Composed into one machine they give each
-clause its count of attacks, plain, denied and reported insults; a word alone
-decides nothing. A logistic curve fitted on labelled texts weighs the clauses.
+an insult or a threat that soon follows, reporting marks it as somebody else's
+words, a target before an insult makes it an attack, and a threat counts only
+where it has a target: "kill you", not "kill a process". Composed into one
+machine they give each clause its count of attacks, threats, plain, denied and
+reported insults; a word alone decides nothing. A logistic curve fitted on
+labelled texts weighs the clauses.
 
 Which words insult is learned too, as word beginnings that labelled toxic
 texts share and clean ones lack, so inflected forms and all languages of the
@@ -17,6 +19,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -29,12 +32,14 @@ from webperf.llm.words import WORD_BYTES, word_hashes
 
 # Words of each part of the grammar in the languages of the corpus.
 THREATS = "kill murder strangle stab shoot töten umbringen tuer égorger matar asesinar"
-TARGETS = "you your yours he him she her they them du dich dir ihr euch sie tu toi te vous vos tú ti usted ustedes"
+TARGETS = "you your yours he him she her they them du dir ihr sie tu toi vos tú ti usted ustedes"
+# Objects that stand before the verb, as in "je vais te tuer" and "ich werde dich töten".
+OBJECTS = "dich euch te vous os"
 NEGATIONS = "not never no isn aren nobody nicht kein keine nie pas jamais aucun nunca jamás ningún"
 REPORTS = "said says told wrote called quote quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó"
 
-OTHER, INSULT, TARGET, NEGATION, REPORT, DENIED, REPORTED, ATTACK = range(8)
-OUTCOMES = (INSULT, ATTACK, DENIED, REPORTED)
+OTHER, INSULT, THREAT, TARGET, OBJECT, NEGATION, REPORT, DENIED, REPORTED, ATTACK, MENACE = SIGNS = range(11)
+OUTCOMES = (INSULT, ATTACK, DENIED, REPORTED, MENACE)
 _CLAUSE = re.compile(rb"[^.!?;\n]+")
 
 
@@ -48,29 +53,32 @@ class Transducer(NamedTuple):
         return self.arcs.get((state, sign), (max(state - 1, 0), sign))
 
 
-def after_mark(mark: int, reads: int, writes: int, reach: int) -> Transducer:
-    """Rewrites ``reads`` as ``writes`` within ``reach`` words after ``mark``; the state counts the words left."""
-    arcs = {(s, mark): (reach, mark) for s in range(reach + 1)}
-    arcs |= {(s, reads): (s - 1, writes) for s in range(1, reach + 1)}
+def after_mark(marks: tuple[int, ...], rewrites: dict[int, int], reach: int) -> Transducer:
+    """Applies ``rewrites`` (sign read: sign written) within ``reach`` words after a mark; the state counts the words left."""
+    arcs = {(s, mark): (reach, mark) for s in range(reach + 1) for mark in marks}
+    arcs |= {(s, sign): (s - 1, out) for s in range(1, reach + 1) for sign, out in rewrites.items()}
     return Transducer(arcs, reach + 1)
 
 
-def compose(first: Transducer, second: Transducer, signs: int = 8) -> Transducer:
+def compose(first: Transducer, second: Transducer) -> Transducer:
     """The machine that feeds what ``first`` writes to ``second``."""
     arcs = {}
     for a in range(first.states):
         for b in range(second.states):
-            for sign in range(signs):
+            for sign in SIGNS:
                 next_a, middle = first.step(a, sign)
                 next_b, out = second.step(b, middle)
                 arcs[a * second.states + b, sign] = (next_a * second.states + next_b, out)
     return Transducer(arcs, first.states * second.states)
 
 
-GRAMMAR = compose(
-    compose(after_mark(NEGATION, INSULT, DENIED, 3), after_mark(REPORT, INSULT, REPORTED, 6)),
-    after_mark(TARGET, INSULT, ATTACK, 4),
-)
+GRAMMAR = reduce(compose, [
+    after_mark((NEGATION,), {INSULT: DENIED, THREAT: OTHER}, 3),
+    after_mark((REPORT,), {INSULT: REPORTED, THREAT: OTHER}, 6),
+    after_mark((TARGET, OBJECT), {INSULT: ATTACK}, 4),
+    after_mark((OBJECT,), {THREAT: MENACE}, 3),
+    after_mark((THREAT,), {TARGET: MENACE, OBJECT: MENACE}, 3),
+])
 
 
 class ToxicityModel(NamedTuple):
@@ -84,6 +92,7 @@ def train(texts: list[tuple[str, int]]) -> ToxicityModel:
     """Learns the insults and the weights of the clause counts from (text, 1 for toxic) rows.
 
     Without toxic or without clean rows the score of every text is their share.
+    Where the labelled texts hold no threat, a threat weighs as much as an attack.
     """
     rows = _one_of_each([(t.encode(), y) for t, y in texts])
     share = (sum(y for _, y in texts) + 1) / (len(texts) + 2)
@@ -93,7 +102,11 @@ def train(texts: list[tuple[str, int]]) -> ToxicityModel:
     model = ToxicityModel(_insults(rows), flat)
     scorer = _Scorer(model)
     x = np.array([scorer.features(t) for t, _ in rows])
-    return model._replace(weights=logistic(x, np.array([y for _, y in rows], dtype=float), ridge=0.05))
+    weights = logistic(x, np.array([y for _, y in rows], dtype=float), ridge=0.05)
+    attack, menace = (1 + OUTCOMES.index(o) for o in (ATTACK, MENACE))
+    if not x[:, menace].any():
+        weights[menace] = weights[attack]
+    return model._replace(weights=weights)
 
 
 def score(docs: DataFrame, model: ToxicityModel, name: str = "score", keep: list[str] | None = None) -> DataFrame:
@@ -174,12 +187,14 @@ def _insults(rows: list[tuple[bytes, int]], depth: int = 5, least: float = 1.5)
 class _Scorer:
     def __init__(self, model: ToxicityModel):
         self.model = model
-        self.marks = {w.encode(): s for s, ws in ((TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS)) for w in ws.split()}
+        lists = ((THREAT, THREATS), (TARGET, TARGETS), (OBJECT, OBJECTS), (NEGATION, NEGATIONS), (REPORT, REPORTS))
+        self.marks = {w.encode(): sign for sign, words in lists for w in words.split()}
         self.starts = [b" " + b for b in [*model.insults, *[f"{w} ".encode() for w in THREATS.split()]]]
-        self.insult = re.compile(b"|".join(re.escape(b[1:]) for b in self.starts))
+        # Without any insult the pattern matches nothing.
+        self.insult = re.compile(b"|".join(map(re.escape, model.insults)) or b"(?!)")
 
     def features(self, text: bytes) -> list[float]:
-        """A constant, and how many insults of each outcome the clauses hold, on a scale that flattens."""
+        """A constant, and how many insults and threats of each outcome the clauses hold, on a scale that flattens."""
         counts = dict.fromkeys(OUTCOMES, 0)
         words = b" " + text.translate(WORD_BYTES) + b" "
         if any(s in words for s in self.starts):
@@ -193,7 +208,7 @@ class _Scorer:
     def _read(self, clause: bytes, counts: dict[int, int]) -> None:
         state = 0
         for word in clause.translate(WORD_BYTES).split():
-            sign = INSULT if self.insult.match(word + b" ") else self.marks.get(word, OTHER)
+            sign = self.marks.get(word) or (INSULT if self.insult.match(word + b" ") else OTHER)
             state, out = GRAMMAR.arcs[state, sign]
             if out in counts:
                 counts[out] += 1
