@@ -96,9 +96,12 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, max_share: float = 0.
     A document of which more than ``max_share`` of the words are hit is
     removed whole. Other documents, null texts included, stay as they are.
     """
-    found = find_passages(docs, benchmark, slice_bytes=slice_bytes).where(F.size("hit_words") <= F.col("n_words") * max_share)
-    cut = with_text_columns(found, _cut, [StructField("_cut_text", StringType())], using=["hit_words"])
-    return cut.select(*[F.coalesce("_cut_text", "text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns])
+    # The caller's columns travel under numbers, so that none of their names can clash.
+    numbers = {c: f"column_{i}" for i, c in enumerate(docs.columns) if c != "text"}
+    numbered = docs.select(*[F.col(f"`{c}`").alias(numbers.get(c, c)) for c in docs.columns])
+    found = find_passages(numbered, benchmark, slice_bytes=slice_bytes).where(F.size("hit_words") <= F.col("n_words") * max_share)
+    cut = with_text_columns(found, _cut, [StructField("cut_text", StringType())], using=["hit_words"])
+    return cut.select(*[F.coalesce("cut_text", "text").alias("text") if c == "text" else F.col(numbers[c]).alias(c) for c in docs.columns])
 
 
 def _cut(texts: list[bytes], hit_words: list[list[int]]) -> list[list]:
