@@ -33,16 +33,19 @@ def with_text_columns(
     """
     new = {f.name.lower() for f in fields}
     names = [c for c in (docs.columns if keep is None else keep) if c.lower() not in new]
-    source = docs.select(*[F.col(f"`{c}`") for c in names], *[F.col(f"`{c}`").alias(f"{_TEXT}{c}") for c in using], F.coalesce("text", F.lit("")).alias(_TEXT))
+    # A text that is kept travels once.
+    at = names.index("text") if "text" in names else len(names) + len(using)
+    own = [] if "text" in names else [F.col("text").alias(_TEXT)]
+    source = docs.select(*[F.col(f"`{c}`") for c in names], *[F.col(f"`{c}`").alias(f"{_TEXT}{c}") for c in using], *own)
     schema = StructType([*source.schema.fields[: len(names)], *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
 
         out = to_arrow_schema(schema)
-        for batch in (p for b in batches for p in (parts(b, b.num_columns - 1, group_bytes) if group_bytes else [b])):
+        for batch in (p for b in batches for p in (parts(b, at, group_bytes) if group_bytes else [b])):
             extra = [batch.column(len(names) + i).to_pylist() for i in range(len(using))]
-            values = compute(texts(batch.column(batch.num_columns - 1)), *extra)
+            values = compute(texts(batch.column(at)), *extra)
             arrays = [pa.array(v, type=out.field(len(names) + i).type) for i, v in enumerate(values)]
             kept = [batch.column(i).cast(out.field(i).type) for i in range(len(names))]
             yield pa.RecordBatch.from_arrays([*kept, *arrays], schema=pa.schema([pa.field(f.name, f.type) for f in out]))
@@ -50,6 +53,14 @@ def with_text_columns(
     return source.mapInArrow(run, schema)
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def parts(batch: pa.RecordBatch, column: int, size: int, rows: int | None = None) -> Iterator[pa.RecordBatch]:
     """The batch in slices of about ``size`` bytes of text and at most ``rows`` rows; a longer text stands alone."""
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()

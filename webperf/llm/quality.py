@@ -16,13 +16,15 @@ from typing import NamedTuple
 
 import numpy as np
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from webperf.llm.batches import with_text_columns
 
 BLOCK = 1024
+BLOCKS_PER_TEXT = 8
+GROUP_BYTES = 1_000_000
 _OUTLINE = bytes(97 if 97 <= c <= 122 or c >= 128 else 65 if 65 <= c <= 90 else 48 if 48 <= c <= 57 else c for c in range(256))
 _RUN = re.compile(rb"a+|A+|0+")
 
@@ -42,18 +44,20 @@ def fold(doc_id: str, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int, max_chars: int) -> list[tuple[str, int]]:
-    """A fixed sample of labelled texts: ``per_class`` rows of either label, the first ``max_chars`` of each.
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int, max_bytes: int) -> list[tuple[str, int]]:
+    """A fixed sample of whole labelled texts: up to ``per_class`` rows of either label.
 
     The sample is chosen by a hash of the id, so a run repeats it. Its ids
-    are at most twice ``per_class`` rows, which bounds what is broadcast and
-    what comes to the driver.
+    are at most twice ``per_class`` rows, which bounds what is broadcast. No
+    more texts of a label come to the driver once they reach ``max_bytes``.
     """
     rows = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
     chosen = [rows.where(F.col("label") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for y in (0, 1)]
     sample = F.broadcast(chosen[0].unionByName(chosen[1]))
-    texts = docs.select("doc_id", F.substring("text", 1, max_chars).alias("text")).where(F.col("text") != "")
-    found = texts.join(sample, "doc_id").select("doc_id", "text", "label").toPandas()
+    texts = docs.select("doc_id", "text", F.octet_length("text").alias("size")).where(F.col("text") != "")
+    before = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id", "text").rowsBetween(Window.unboundedPreceding, -1)
+    counted = texts.join(sample, "doc_id").withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0)))
+    found = counted.where(F.col("before") < max_bytes).select("doc_id", "text", "label").toPandas()
     found = found.sort_values(["doc_id", "text"])
     return list(zip(found["text"], found["label"].astype(int)))
 
@@ -71,8 +75,11 @@ def train(texts: list[tuple[str, int]], seed: int = 7) -> QualityModel:
     parts = []
     for outlined, size in ((False, 32768), (True, 8192)):
         for wanted in (1, 0):
-            blocks = [b for text, y in dictionary_rows if y == wanted for b in _blocks(text)[:8]]
-            blocks = [blocks[i] for i in np.random.default_rng(seed).permutation(len(blocks))]
+            chance = np.random.default_rng(seed)
+            texts_blocks = [_blocks(text) for text, y in dictionary_rows if y == wanted]
+            # A few blocks from anywhere in a text, so that no long text fills a dictionary alone.
+            blocks = [own[i] for own in texts_blocks for i in chance.permutation(len(own))[:BLOCKS_PER_TEXT]]
+            blocks = [blocks[i] for i in chance.permutation(len(blocks))]
             parts.append(b"".join(_outline(b) if outlined else b for b in blocks)[-size:])
     model = QualityModel(tuple(parts), flat, flat, flat, prior)
     scorer = _Scorer(model)
@@ -90,11 +97,15 @@ def score(docs: DataFrame, model: QualityModel, name: str = "score", keep: list[
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    scorers: list[_Scorer] = []
+
     def compute(texts: list[bytes]) -> list[list]:
-        scorer = _Scorer(shared.value)
-        return [[scorer.score(t) for t in texts]]
+        # Each task has its own copy of the list; the compressors are made once.
+        if not scorers:
+            scorers.append(_Scorer(shared.value))
+        return [[scorers[0].score(t) for t in texts]]
 
-    return with_text_columns(docs, compute, [StructField(name, DoubleType())], keep)
+    return with_text_columns(docs, compute, [StructField(name, DoubleType())], keep, group_bytes=GROUP_BYTES)
 
 
 def _blocks(text: bytes) -> list[bytes]:

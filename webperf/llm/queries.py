@@ -15,7 +15,7 @@ from webperf.llm import decontamination, language_model, licenses, neighbours, p
 
 FOLDS = 5
 SAMPLE_PER_CLASS = 3000
-SAMPLE_CHARS = 50_000
+SAMPLE_BYTES = 32_000_000
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -35,7 +35,7 @@ def ranks_path() -> str:
 def quality_model(spark: SparkSession, docs: DataFrame, root: str) -> quality.QualityModel:
     """A quality model fitted on labels outside fold 0."""
     labels = read(spark, root, "labels").where(quality.fold("doc_id", FOLDS) != 0)
-    return quality.train(quality.labelled_texts(docs, labels, "quality", SAMPLE_PER_CLASS, SAMPLE_CHARS))
+    return quality.train(quality.labelled_texts(docs, labels, "quality", SAMPLE_PER_CLASS, SAMPLE_BYTES))
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -74,7 +74,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is toxic, judged clause by clause."""
     docs = read(spark, root, "documents")
     labels = read(spark, root, "labels").where(quality.fold("doc_id", FOLDS) != 0)
-    model = toxicity.train(quality.labelled_texts(docs, labels, "toxic", SAMPLE_PER_CLASS // 2, SAMPLE_CHARS))
+    model = toxicity.train(quality.labelled_texts(docs, labels, "toxic", SAMPLE_PER_CLASS // 2, SAMPLE_BYTES))
     scored = toxicity.score(docs, model, keep=["doc_id"])
     return scored.select(
         "doc_id", (quality.fold("doc_id", FOLDS) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
