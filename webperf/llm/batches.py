@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -12,6 +13,25 @@ from pyspark.sql.types import StructField, StructType
 
 # A column name no table has: the text travels under it beside the kept columns.
 _TEXT = "__text__"
+# What a worker process keeps between the tasks of one module's operators, by module and key.
+_held: dict[tuple[str, int], object] = {}
+
+
+def held(module: str, key: int, make: Callable[[], object]) -> object:
+    """The value that ``make`` returns, made once for a worker process and kept until another module's operator runs there."""
+    if (module, key) not in _held:
+        _held[module, key] = make()
+    return _held[module, key]
+
+
+def _let_go(module: str) -> None:
+    """Frees what operators of other modules left in this worker process."""
+    others = [k for k in _held if k[0] != module]
+    for k in others:
+        del _held[k]
+    if others:
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
 
 def with_text_columns(
@@ -42,6 +62,7 @@ def with_text_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
 
+        _let_go(compute.__module__)
         out = to_arrow_schema(schema)
         for batch in (p for b in batches for p in (parts(b, at, group_bytes) if group_bytes else [b])):
             extra = [batch.column(len(names) + i).to_pylist() for i in range(len(using))]

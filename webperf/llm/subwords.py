@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField
 from tokenizers import Regex, normalizers
 
-from webperf.llm.batches import groups, with_text_columns
+from webperf.llm.batches import groups, held, with_text_columns
 
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _CHUNK = re.compile(f"[^{_SPACE}]+")
@@ -74,19 +74,21 @@ def byte_letters() -> dict[int, str]:
 class NewSigns(NamedTuple):
     """Characters that the Unicode tables of Python, of ``regex`` and of the ``tokenizers`` library tell differently."""
 
+    characters: frozenset[str]
     lower: dict[int, str]
-    no_letters: re.Pattern
+    plain: dict[int, str]
 
 
 @functools.cache
 def new_signs() -> NewSigns:
-    """Small letters that Python doesn't know, and what only ``regex`` takes for letters or digits."""
+    """Small letters that Python doesn't know, and an unassigned sign for what only ``regex`` takes for letters or digits."""
     unassigned = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) == "Cn")
     letters = "".join(regex.findall(r"[\p{L}\p{N}]", unassigned))
     known = normalizers.Replace(Regex(r"[^\p{L}\p{N}]"), "").normalize_str(letters)
-    others = "".join(sorted(set(letters).difference(known)))
-    small = zip(letters, normalizers.Lowercase().normalize_str(letters))
-    return NewSigns({ord(c): low for c, low in small if c != low}, re.compile(f"[{others}]" if others else "(?!)"))
+    others = set(letters).difference(known)
+    small = {c: low for c, low in zip(letters, normalizers.Lowercase().normalize_str(letters)) if c != low}
+    plain = dict.fromkeys(map(ord, others), _UNASSIGNED)
+    return NewSigns(frozenset(others.union(small)), {ord(c): low for c, low in small.items()}, plain)
 
 
 def merge(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
@@ -239,13 +241,10 @@ class Codec:
     def _words(self, text: str) -> list[str]:
         """The lower-case words of a chunk."""
         text = text.lower()
-        if text.isascii():
+        if text.isascii() or new_signs().characters.isdisjoint(text):
             return self.words.findall(text)
-        new = new_signs()
-        text = text.translate(new.lower)
-        if not new.no_letters.search(text):
-            return self.words.findall(text)
-        return [text[m.start() : m.end()] for m in self.words.finditer(new.no_letters.sub(_UNASSIGNED, text))]
+        text = text.translate(new_signs().lower)
+        return [text[m.start() : m.end()] for m in self.words.finditer(text.translate(new_signs().plain))]
 
     def _learn(self, chunks: set[str]) -> None:
         """Encodes new chunks."""
@@ -285,15 +284,9 @@ class Codec:
         return " ".join([str(self.vocabulary.ids[s]) for s in merge(symbols, self.vocabulary.ranks)])
 
 
-# One codec for each vocabulary a worker process has met, kept between its tasks.
-_codecs: dict[int, Codec] = {}
-
-
 def _codec(shared) -> Codec:
-    key = shared.value["key"]
-    if key not in _codecs:
-        _codecs[key] = Codec(shared.value["vocabulary"])
-    return _codecs[key]
+    """One codec for each vocabulary, kept between the tasks of a worker process."""
+    return held(__name__, shared.value["key"], lambda: Codec(shared.value["vocabulary"]))
 
 
 def _share(docs: DataFrame, path: str):
